@@ -1,0 +1,34 @@
+"""Wrappers for caller-supplied Python logic.
+
+Native expressions are preferred everywhere; these exist for logic that has no native
+form. Both run on Arrow batches rather than pickled rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
+
+
+def python_function(fn: Callable, return_type: DataType | str = StringType()):
+    """A scalar Python function as a column function, evaluated with Arrow batches."""
+    return F.udf(fn, return_type, useArrow=True)
+
+
+def vectorized(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str):
+    """A pandas Series-to-Series function as a vectorised column function."""
+    return F.pandas_udf(fn, return_type)
+
+
+def _mask_series(names: pd.Series) -> pd.Series:
+    named = names.notna() & (names != "")
+    masked = pd.Series("Unknown", index=names.index, dtype=object)
+    masked[named] = names[named].str.slice(0, 1) + "****"
+    return masked
+
+
+# Name masking as a vectorised function, for callers that already work in pandas.
+mask_names_vectorized = F.pandas_udf(_mask_series, StringType())
