@@ -21,11 +21,6 @@ PREVIEW_TICKS_SQL = """
 SELECT "timestamp", value FROM rate_ticks ORDER BY value LIMIT 5
 """
 
-BUCKET_COUNTS_SQL = """
-SELECT range % 10 AS bucket, count(*) AS count
-FROM range((SELECT count(*) FROM rate_ticks)) GROUP BY 1
-"""
-
 
 def read_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rate_ticks", RATE_TICKS_SCHEMA)

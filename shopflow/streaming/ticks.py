@@ -29,6 +29,15 @@ MONITOR_SCHEMA = "timestamp TIMESTAMP, value BIGINT, processed_val STRING"
 DOUBLED_SCHEMA = "timestamp TIMESTAMP, value BIGINT, doubled_value BIGINT"
 METRICS_NAME = "tick_metrics"
 
+# Reference SQL (DuckDB): the monitor passes every tick through with its value as text,
+# and delivery hands on every tick with its value doubled.
+MONITORED_TICKS_SQL = """
+SELECT "timestamp", value, CAST(value AS VARCHAR) AS processed_val FROM rate_ticks
+"""
+DOUBLED_TICKS_SQL = """
+SELECT "timestamp", value, value * 2 AS doubled_value FROM rate_ticks
+"""
+
 
 def rate_source(spark: SparkSession, rows_per_second: int = 5) -> DataFrame:
     """A live rate source: ``timestamp`` and consecutive ``value`` from 0."""
