@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from shopflow.sources.tables import table_path
+from shopflow.sources.tables import spread, table_path
 
 # Kafka's record schema, as the Kafka source produces it.
 KAFKA_RECORD_SCHEMA = StructType([
@@ -33,8 +33,13 @@ ARCHIVE_TABLES = {ORDER_TOPIC: "order_feed", AD_VIEW_TOPIC: "ad_view_feed",
 
 
 def read_archived_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
-    """Read the archived records of ``topic`` as a bounded table."""
-    return spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(table_path(base_dir, ARCHIVE_TABLES[topic]))
+    """Read the archived records of ``topic`` as a bounded table.
+
+    Decoding JSON is the costly step of every feed job, so a feed stored in too few
+    splits to occupy every core is spread first (see ``spread``).
+    """
+    records = spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(table_path(base_dir, ARCHIVE_TABLES[topic]))
+    return spread(records)
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str,

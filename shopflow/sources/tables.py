@@ -29,3 +29,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a bounded DataFrame over at least ``min_partitions`` tasks (default: the
+    cluster's cores) when its input splits are fewer, for example one unsplittable file.
+
+    Large inputs already arrive in many splits and are returned unchanged, so no shuffle
+    is added where parallelism is already there.
+    """
+    spark = df.sparkSession
+    wanted = int(min_partitions or spark.sparkContext.defaultParallelism)
+    if df.isStreaming or df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
