@@ -42,6 +42,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "session_action_counts": sessions.session_action_counts,
     "skewed_lookup": skew.skewed_lookup,
     "skewed_key_totals": skew.skewed_key_totals,
+    "skewed_lookup_sort_merge": skew.skewed_lookup_sort_merge,
+    "skewed_lookup_salted": skew.skewed_lookup_salted,
     "decode_order_payloads": orders.decode_order_payloads,
     "batch_city_revenue": orders.batch_city_revenue,
     "late_order_records": orders.late_order_records,
@@ -98,7 +100,7 @@ def run_job(spark: SparkSession, name: str, base_dir: str | None = None, **param
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shopflow", description="Run a shopflow job by name.")
-    parser.add_argument("--job", required=True, help="job name; --list shows all")
+    parser.add_argument("--job", required=True, help="job name (an unknown name lists the known ones)")
     parser.add_argument("--base-dir", help="folder holding the input tables")
     parser.add_argument("--param", action="append", default=[], help="key=value override")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")

@@ -80,40 +80,43 @@ def decode_ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.unionByName(clicks)
 
 
-def click_through(views: DataFrame, clicks: DataFrame, within_minutes: int = 1) -> DataFrame:
-    """Per ad: views, clicks and attributed clicks.
+def click_through(views: DataFrame, clicks: DataFrame, within_minutes: int = 1,
+                  null_time_buckets: int = 1024) -> DataFrame:
+    """Per ad: views, clicks and attributed clicks, in one pass over each feed.
 
     A click is attributed when some view of the same ad has time v with
     v <= click time <= v + ``within_minutes``. Rather than pairing every view with every
     click, each click only asks for the latest view at or before it: events are cut into
-    (ad, time bucket) groups one attribution span wide, each view is also placed in the
+    (ad, time bucket) groups one attribution span wide, each view is also copied into the
     following bucket, and a running maximum of view time inside each group answers the
     question. A group holds at most two spans of one ad's events, so an ad viewed
-    everywhere is spread over many tasks.
+    everywhere is spread over many tasks. Events without a time only count; they are
+    spread over ``null_time_buckets`` random groups so that they never pile up in one.
     """
     span_us = int(within_minutes) * _MINUTE_US
     events = (views.select("ad_id", F.col("event_time").alias("t"), F.lit(True).alias("is_view"))
               .unionByName(clicks.select("ad_id", F.col("event_time").alias("t"),
-                                         F.lit(False).alias("is_view"))))
-    events = events.where(F.col("ad_id").isNotNull())
-    totals = events.groupBy("ad_id").agg(F.count_if("is_view").alias("views"),
-                                         F.count_if(~F.col("is_view")).alias("clicks"))
-
-    timed = events.where(F.col("t").isNotNull()).withColumn("_us", F.unix_micros("t"))
-    bucket = F.floor(F.col("_us") / F.lit(span_us)).cast("long")
-    placed = timed.withColumn(
-        "_bucket",
-        F.explode(F.when(F.col("is_view"), F.array(bucket, bucket + 1)).otherwise(F.array(bucket))))
+                                         F.lit(False).alias("is_view")))
+              .where(F.col("ad_id").isNotNull())
+              .withColumn("_us", F.unix_micros("t")))
+    timed_bucket = F.floor(F.col("_us") / F.lit(span_us)).cast("long")
+    untimed_bucket = F.lit(-1) - F.floor(F.rand(seed=3) * null_time_buckets).cast("long")
+    buckets = (F.when(F.col("_us").isNull(), F.array(untimed_bucket))
+               .when(F.col("is_view"), F.array(timed_bucket, timed_bucket + 1))
+               .otherwise(F.array(timed_bucket)))
+    # ``_copy`` is 1 for the extra copy of a view in the following bucket.
+    placed = events.select("ad_id", "is_view", "_us", F.posexplode(buckets).alias("_copy", "_bucket"))
     # Views sort before clicks at the same instant, so an equal time attributes.
     order = Window.partitionBy("ad_id", "_bucket").orderBy(
         F.col("_us"), F.col("is_view").desc()).rowsBetween(Window.unboundedPreceding, 0)
     latest_view = F.max(F.when(F.col("is_view"), F.col("_us"))).over(order)
-    flagged = placed.withColumn("_latest_view", latest_view).where(~F.col("is_view"))
-    attributed = (flagged.where(F.col("_latest_view") >= F.col("_us") - F.lit(span_us))
-                  .groupBy("ad_id").agg(F.count(F.lit(1)).alias("attributed_clicks")))
-    return (totals.join(attributed, "ad_id", "left")
-            .select("ad_id", "views", "clicks",
-                    F.coalesce("attributed_clicks", F.lit(0).cast("long")).alias("attributed_clicks")))
+    flagged = placed.withColumn("_latest_view", latest_view)
+    attributed = (~F.col("is_view") & F.col("_us").isNotNull()
+                  & (F.col("_latest_view") >= F.col("_us") - F.lit(span_us)))
+    return flagged.groupBy("ad_id").agg(
+        F.count_if(F.col("is_view") & (F.col("_copy") == 0)).alias("views"),
+        F.count_if(~F.col("is_view")).alias("clicks"),
+        F.count_if(attributed).alias("attributed_clicks"))
 
 
 def ad_click_through(spark: SparkSession, base_dir: str, within_minutes: int = 1) -> DataFrame:

@@ -15,6 +15,7 @@ from shopflow.operators.aggregates import money_sum
 from shopflow.operators.joins import lookup_join
 from shopflow.operators.ordering import max_before
 from shopflow.operators.windows import minute_end, windowed_aggregate
+from shopflow.sinks.files import materialize
 from shopflow.sources.records import ORDER_TOPIC, read_archived_topic
 from shopflow.sources.tables import MEMBER_TIERS_SCHEMA, read_table
 
@@ -115,12 +116,16 @@ def late_records(decoded: DataFrame, delay_minutes: int = 5) -> DataFrame:
 
     M, the largest event time among records with a smaller broker timestamp, comes from
     ``max_before`` (no single-partition window). A record is late when the end of its
-    UTC minute is at or before M minus the delay.
+    UTC minute is at or before M minus the delay. The decoded columns feed several
+    branches of the plan, so they are written once to the work folder first and the
+    JSON is parsed a single time.
     """
-    timed = decoded.where(F.col("event_time").isNotNull())
-    seen = max_before(decoded.select("broker_time", "event_time"), "broker_time", "event_time",
+    needed = decoded.select("topic", "partition", "offset", "city", "amount", "event_time",
+                            "broker_time")
+    compact = materialize(needed, "late-records-input")
+    seen = max_before(compact.select("broker_time", "event_time"), "broker_time", "event_time",
                       "max_seen_time")
-    joined = timed.join(seen, "broker_time")
+    joined = compact.where(F.col("event_time").isNotNull()).join(seen, "broker_time")
     late = minute_end(F.col("event_time")) <= F.col("max_seen_time") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
     return joined.where(late).select("topic", "partition", "offset", "city", "amount",
                                      "event_time", "max_seen_time")

@@ -61,3 +61,15 @@ def key_totals(facts: DataFrame, labels: DataFrame) -> DataFrame:
 def skewed_key_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per labelled key: matching fact rows and the sum of their values."""
     return key_totals(read_facts(spark, base_dir), read_labels(spark, base_dir))
+
+
+def skewed_lookup_sort_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts with their labels through a shuffled sort-merge join (adaptive execution
+    splits the partition of a dominant key)."""
+    return skewed_lookup(spark, base_dir, strategy="merge")
+
+
+def skewed_lookup_salted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts with their labels through a salted shuffled join, which spreads every key,
+    the dominant one included, over many tasks."""
+    return skewed_lookup(spark, base_dir, strategy="salted")

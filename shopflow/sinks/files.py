@@ -4,7 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shopflow.session import fresh_dir
+
 
 def write_parquet_replace(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet folder at ``path``, replacing any earlier output there."""
     df.write.mode("overwrite").parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder under the shared work root and return
+    a DataFrame reading it back.
+
+    Used where an expensive input (decoded JSON, say) feeds several branches of one plan:
+    every branch then reads compact columns instead of recomputing them, and the lineage
+    is cut, so a lost executor re-reads the folder instead of redoing the whole chain.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
