@@ -18,13 +18,18 @@ WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 
 
 def start_word_counts(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
-                      state_partitions: int | None = None) -> StreamingQuery:
+                      state_partitions: int | None = None,
+                      state_store: str | None = "rocksdb") -> StreamingQuery:
     """Keep a count per word across batches; after each batch, store the words whose
-    counts changed with their new totals (a change log keyed by word)."""
+    counts changed with their new totals (a change log keyed by word).
+
+    Nothing ever expires from this state (one entry per distinct word), so it lives in
+    the RocksDB state store by default rather than on the executors' heaps.
+    """
     counts = count_words(lines)
     writer = (counts.writeStream.outputMode("update").foreachBatch(ChangeLogWriter(output))
               .option("checkpointLocation", checkpoint).trigger(**trigger))
-    return start_query(writer, lines.sparkSession, state_partitions)
+    return start_query(writer, lines.sparkSession, state_partitions, state_store)
 
 
 def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
@@ -32,6 +37,7 @@ def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
                             checkpoint: str | None = None, slices: int = DEFAULT_SLICES,
                             trigger_interval: str = "10 seconds",
                             state_partitions: int | None = None,
+                            state_store: str | None = "rocksdb",
                             timeout_seconds: float | None = None) -> DataFrame:
     """Running word counts. Live, lines are text files arriving in ``lines_dir`` (one line
     per row, like a socket source but replayable and parallel); otherwise the text_lines
@@ -45,7 +51,8 @@ def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
                            "word_counts")
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
-        return start_word_counts(streams[0], output, checkpoint, trigger, state_partitions)
+        return start_word_counts(streams[0], output, checkpoint, trigger, state_partitions,
+                                 state_store)
 
     drive(feeds, start, trigger_interval, timeout_seconds)
     return read_latest(spark, output, WORD_COUNT_SCHEMA, ["word"])
