@@ -62,19 +62,23 @@ def parse_event_time(text: Column) -> Column:
 
 def decode_records(records: DataFrame, fields: str | StructType,
                    keep: tuple[str, ...] = RECORD_COLUMNS,
-                   time_field: str = EVENT_TIME_FIELD) -> DataFrame:
+                   time_field: str = EVENT_TIME_FIELD,
+                   with_decodable: bool = False) -> DataFrame:
     """Decode each record's JSON ``value`` into typed columns, one row per record.
 
     Output: the ``keep`` record columns, ``broker_time`` (the record timestamp), the
-    declared fields in order, with ``time_field`` parsed and renamed ``event_time``.
+    declared fields in order, with ``time_field`` parsed and renamed ``event_time``;
+    with ``with_decodable``, also ``decodable`` (the value is one complete JSON object).
     """
     schema = _struct(fields)
     text = payload_text("value")
     # Parse once into a struct column; the second projection only extracts fields, and
     # the optimizer keeps the parse from being repeated per field.
-    parsed = records.select(
-        *keep, F.col("timestamp").alias("broker_time"),
-        F.when(is_json_object(text), F.from_json(text, schema)).alias("_payload"),
+    checked = records.select(*keep, F.col("timestamp").alias("broker_time"),
+                             is_json_object(text).alias("decodable"), text.alias("_text"))
+    parsed = checked.select(
+        *keep, "broker_time", "decodable",
+        F.when(F.col("decodable"), F.from_json(F.col("_text"), schema)).alias("_payload"),
     )
     columns = []
     for field in schema.fields:
@@ -83,13 +87,14 @@ def decode_records(records: DataFrame, fields: str | StructType,
             columns.append(parse_event_time(value).alias("event_time"))
         else:
             columns.append(value.alias(field.name))
-    return parsed.select(*keep, "broker_time", *columns)
+    extra = ["decodable"] if with_decodable else []
+    return parsed.select(*keep, "broker_time", *columns, *extra)
 
 
-def decode_orders(records: DataFrame) -> DataFrame:
+def decode_orders(records: DataFrame, with_decodable: bool = False) -> DataFrame:
     """Order records decoded: topic, partition, offset, broker_time, type, order_id,
-    user_id, city, amount, event_time."""
-    return decode_records(records, ORDER_FIELDS)
+    user_id, city, amount, event_time (and ``decodable`` on request)."""
+    return decode_records(records, ORDER_FIELDS, with_decodable=with_decodable)
 
 
 def encode_order_message(order_id: Column, city: Column, amount: Column,

@@ -107,6 +107,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("shopflow").setLevel(logging.INFO)
     spark = build_session(f"shopflow-{args.job}", args.master)
     result = run_job(spark, args.job, args.base_dir, **parse_params(args.param))
     if args.show:

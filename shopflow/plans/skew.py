@@ -36,13 +36,13 @@ def label_facts(facts: DataFrame, labels: DataFrame, strategy: str = "broadcast"
 
 
 def skewed_lookup(spark: SparkSession, base_dir: str, strategy: str = "broadcast",
-                  report_count: bool = False) -> DataFrame:
+                  report_count: bool = True) -> DataFrame:
     """Facts with their labels. Every strategy gives the same rows; ``broadcast`` measures
     the labels first and falls back to a shuffled join when they are too large. With
     ``report_count`` the joined row count is computed and logged."""
     joined = label_facts(read_facts(spark, base_dir), read_labels(spark, base_dir), strategy)
     if report_count:
-        log.warning("skewed_lookup joined rows: %s", joined.count())
+        log.info("skewed_lookup (%s) joined rows: %s", strategy, joined.count())
     return joined
 
 

@@ -8,9 +8,11 @@ numbers instead of adding to them, however often the rows are evaluated.
 
 from __future__ import annotations
 
+import contextlib
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -32,7 +34,7 @@ class RunningTotals:
 
     def record(self, batch_id: int, metrics: dict[str, int]) -> None:
         self.per_batch[batch_id] = dict(metrics)
-        log.warning("[%s] after batch %s: %s", self.name, batch_id, self.totals())
+        log.info("[%s] after batch %s: %s", self.name, batch_id, self.totals())
 
     def record_progress(self, progress) -> None:
         observed = progress.observedMetrics if progress is not None else {}
@@ -71,3 +73,16 @@ class TotalsListener(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         pass
+
+
+@contextlib.contextmanager
+def reporting(spark: SparkSession, totals: RunningTotals, live: bool) -> Iterator[None]:
+    """While a live query runs, report ``totals`` after every micro-batch via a listener."""
+    listener = TotalsListener(totals) if live else None
+    if listener:
+        spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        if listener:
+            spark.streams.removeListener(listener)

@@ -22,7 +22,7 @@ from shopflow.sinks.batches import BatchFolderWriter, read_delivered
 from shopflow.sinks.jdbc import JdbcBatchAppender
 from shopflow.sources.tables import RATE_TICKS_SCHEMA, read_table
 from shopflow.streaming.feeds import DEFAULT_SLICES, Feeds, drive, table_feed
-from shopflow.streaming.metrics import RunningTotals, TotalsListener, observe_totals
+from shopflow.streaming.metrics import RunningTotals, observe_totals, reporting
 from shopflow.streaming.runner import start_query
 
 MONITOR_SCHEMA = "timestamp TIMESTAMP, value BIGINT, processed_val STRING"
@@ -77,18 +77,12 @@ def stream_error_monitor(spark: SparkSession, base_dir: str | None = None, live:
     checkpoint = checkpoint or fresh_dir(spark, "tick_monitor-checkpoint")
     totals = totals if totals is not None else RunningTotals(METRICS_NAME)
     feeds = tick_feeds(spark, base_dir, live, rows_per_second, slices, "tick_monitor")
-    listener = TotalsListener(totals) if live else None
-    if listener:
-        spark.streams.addListener(listener)
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_monitor(streams[0], output, checkpoint, trigger)
 
-    try:
+    with reporting(spark, totals, live):
         drive(feeds, start, trigger_interval, timeout_seconds, after_batch=totals.collect)
-    finally:
-        if listener:
-            spark.streams.removeListener(listener)
     return spark.read.schema(MONITOR_SCHEMA).parquet(output)
 
 

@@ -161,6 +161,14 @@ def test_archive_survives_restarts_without_gaps_or_repeats(spark, odd_dir):
     assert spark.read.parquet(output).count() == decoded.count()
 
 
+def test_archive_reports_ingest_health(spark, small_dir):
+    health = RunningTotals(order_streams.HEALTH_METRICS)
+    order_streams.archive_order_events(spark, small_dir, slices=3, health=health)
+    want = order_jobs.order_feed_validation(spark, small_dir).first().asDict()
+    want.pop("repeated_values")
+    assert health.totals() == want
+
+
 def test_batch_writer_replaces_a_repeated_batch(spark):
     path = fresh_dir(spark, "t-deliver")
     writer = BatchFolderWriter(path)
