@@ -10,7 +10,7 @@ Decoding rules, shared by every feed:
 * event time is zoneless ``yyyy-MM-dd HH:mm:ss`` text meant as UTC; other forms are NULL;
 * text fields are kept exactly as sent (no trimming, case kept).
 
-Everything is a native expression, so decoding runs inside whole-stage code generation.
+Everything is a native expression; no Python runs per record.
 """
 
 from __future__ import annotations
@@ -72,8 +72,11 @@ def decode_records(records: DataFrame, fields: str | StructType,
     """
     schema = _struct(fields)
     text = payload_text("value")
-    # Parse once into a struct column; the second projection only extracts fields, and
-    # the optimizer keeps the parse from being repeated per field.
+    # The one-object check and the parse each run once per record: the check sits in its
+    # own projection, the parse fills one struct column, and the fields come out of a
+    # one-row generator. Spark pushes filters on the decoded fields (``event_time IS NOT
+    # NULL``, which every event-time window adds) down to the generator but not below it,
+    # so they never re-run the parse.
     checked = records.select(*keep, F.col("timestamp").alias("broker_time"),
                              is_json_object(text).alias("decodable"), text.alias("_text"))
     parsed = checked.select(
@@ -87,8 +90,9 @@ def decode_records(records: DataFrame, fields: str | StructType,
             columns.append(parse_event_time(value).alias("event_time"))
         else:
             columns.append(value.alias(field.name))
-    extra = ["decodable"] if with_decodable else []
-    return parsed.select(*keep, "broker_time", *columns, *extra)
+    extra = [F.col("decodable")] if with_decodable else []
+    row = F.struct(F.col("broker_time"), *columns, *extra)
+    return parsed.select(*keep, F.inline(F.array(row)))
 
 
 def decode_orders(records: DataFrame, with_decodable: bool = False) -> DataFrame:
