@@ -91,8 +91,8 @@ def decode_records(records: DataFrame, fields: str | StructType,
         else:
             columns.append(value.alias(field.name))
     extra = [F.col("decodable")] if with_decodable else []
-    row = F.struct(F.col("broker_time"), *columns, *extra)
-    return parsed.select(*keep, F.inline(F.array(row)))
+    row = F.struct(*columns, *extra)
+    return parsed.select(*keep, "broker_time", F.inline(F.array(row)))
 
 
 def decode_orders(records: DataFrame, with_decodable: bool = False) -> DataFrame:
