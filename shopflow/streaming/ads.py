@@ -18,23 +18,31 @@ PAIR_SCHEMA = "ad_id STRING, view_time TIMESTAMP, click_time TIMESTAMP"
 
 
 def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: str = "1 minute",
-                   delay: str = "1 minute") -> DataFrame:
+                   delay: str = "1 minute", salt_buckets: int = 4) -> DataFrame:
     """Pairs of a view and a click of the same ad with
     view_time <= click_time <= view_time + ``within`` (both bounds inclusive).
 
     Each side has a watermark of ``delay``; with both time bounds in the condition,
     Spark evicts views once no later click can reach them and clicks once no later view
     can, so state stays bounded by the watermark and the interval.
+
+    Join state is keyed by ad, and a few ads draw most views. Each view therefore gets
+    one of ``salt_buckets`` salts at random and each click is copied to every salt: a
+    pair still meets exactly once (under the view's salt), while a hot ad's state and
+    work spread over ``salt_buckets`` partitions.
     """
     views = (decode_views(view_records)
              .where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
-             .select("ad_id", F.col("event_time").alias("view_time"))
+             .select("ad_id", F.col("event_time").alias("view_time"),
+                     F.floor(F.rand() * salt_buckets).cast("int").alias("view_salt"))
              .withWatermark("view_time", delay))
     clicks = (decode_clicks(click_records)
               .where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
-              .select(F.col("ad_id").alias("click_ad_id"), F.col("event_time").alias("click_time"))
+              .select(F.col("ad_id").alias("click_ad_id"), F.col("event_time").alias("click_time"),
+                      F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("click_salt"))
               .withWatermark("click_time", delay))
     condition = ((F.col("ad_id") == F.col("click_ad_id"))
+                 & (F.col("view_salt") == F.col("click_salt"))
                  & (F.col("click_time") >= F.col("view_time"))
                  & (F.col("click_time") <= F.col("view_time") + F.expr(f"INTERVAL {within}")))
     return views.join(clicks, condition, "inner").select("ad_id", "view_time", "click_time")
@@ -42,12 +50,13 @@ def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: st
 
 def start_attribution(view_records: DataFrame, click_records: DataFrame, output: str,
                       checkpoint: str, trigger: dict, within: str = "1 minute",
-                      delay: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+                      delay: str = "1 minute", state_partitions: int | None = None,
+                      state_store: str | None = None, salt_buckets: int = 4) -> StreamingQuery:
     """Append each pair once to a Parquet folder."""
-    pairs = interval_pairs(view_records, click_records, within, delay)
+    pairs = interval_pairs(view_records, click_records, within, delay, salt_buckets)
     writer = (pairs.writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
-    return start_query(writer, view_records.sparkSession, state_partitions)
+    return start_query(writer, view_records.sparkSession, state_partitions, state_store)
 
 
 def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
@@ -56,7 +65,8 @@ def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
                           within: str = "1 minute", delay: str = "1 minute",
                           trigger_interval: str = "10 seconds",
                           state_partitions: int | None = None,
-                          timeout_seconds: float | None = None) -> DataFrame:
+                          timeout_seconds: float | None = None,
+                          state_store: str | None = None, salt_buckets: int = 4) -> DataFrame:
     """Every view paired with every click of the same ad within a minute after it, from
     the ad_views and ad_clicks streams. Returns the pairs appended so far."""
     output = output or fresh_dir(spark, "ad_attribution")
@@ -66,7 +76,7 @@ def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_attribution(streams[0], streams[1], output, checkpoint, trigger, within, delay,
-                                 state_partitions)
+                                 state_partitions, state_store, salt_buckets)
 
     drive(feeds, start, trigger_interval, timeout_seconds)
     return spark.read.schema(PAIR_SCHEMA).parquet(output)

@@ -143,6 +143,17 @@ def test_attribution_stream_is_sub_multiset_of_pairs(spark, small_dir):
     assert streamed.exceptAll(pairs).count() == 0
 
 
+def test_attribution_in_one_batch_gives_every_pair_once(spark, odd_dir):
+    """With one micro-batch nothing is late, so the salted join must return the full
+    pair set exactly, repeated records forming separate pairs."""
+    streamed = ad_streams.stream_ad_attribution(spark, odd_dir, slices=1, salt_buckets=3)
+    views = decode_views(read_archived_topic(spark, odd_dir, AD_VIEW_TOPIC))
+    clicks = decode_clicks(read_archived_topic(spark, odd_dir, AD_CLICK_TOPIC))
+    pairs = attribution_pairs(views, clicks)
+    assert streamed.count() == pairs.count() > 0
+    assert streamed.exceptAll(pairs).count() == 0 and pairs.exceptAll(streamed).count() == 0
+
+
 def test_archive_survives_restarts_without_gaps_or_repeats(spark, odd_dir):
     output, checkpoint = fresh_dir(spark, "t-arch"), fresh_dir(spark, "t-arch-ck")
     records = read_archived_topic(spark, odd_dir, "order_events")
