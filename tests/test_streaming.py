@@ -205,6 +205,21 @@ def test_change_log_keeps_newest_row(spark):
     assert sorted(map(tuple, latest.collect()), key=str) == sorted([("a", 5), ("b", 1), (None, 2)], key=str)
 
 
+def test_snapshots_keep_two_slots_and_return_the_newest(spark):
+    import os
+
+    from shopflow.sinks.batches import SnapshotWriter, read_latest_snapshot
+    path = fresh_dir(spark, "t-snapshots")
+    writer = SnapshotWriter(path)
+    schema = "word string, count bigint"
+    for batch_id, rows in enumerate([[("a", 1)], [("a", 2), ("b", 1)], [("a", 3), ("b", 1), ("c", 1)]]):
+        writer(spark.createDataFrame(rows, schema), batch_id)
+    writer(spark.createDataFrame([("a", 3), ("b", 1), ("c", 1)], schema), 2)
+    latest = read_latest_snapshot(spark, path, schema)
+    assert sorted(map(tuple, latest.collect())) == [("a", 3), ("b", 1), ("c", 1)]
+    assert sorted(d for d in os.listdir(path) if d.startswith("slot=")) == ["slot=0", "slot=1"]
+
+
 def test_stream_word_counts_equal_batch(spark, odd_dir):
     streamed = word_streams.stream_word_frequencies(spark, odd_dir, slices=3)
     batch = word_jobs.word_frequencies(spark, odd_dir)
