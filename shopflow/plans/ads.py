@@ -80,32 +80,38 @@ def decode_ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.unionByName(clicks)
 
 
-def click_through(views: DataFrame, clicks: DataFrame, within_minutes: int = 1,
-                  null_time_buckets: int = 1024) -> DataFrame:
+def click_through(views: DataFrame, clicks: DataFrame, within_minutes: int = 1) -> DataFrame:
     """Per ad: views, clicks and attributed clicks, in one pass over each feed.
 
     A click is attributed when some view of the same ad has time v with
     v <= click time <= v + ``within_minutes``. Rather than pairing every view with every
-    click, each click only asks for the latest view at or before it: events are cut into
-    (ad, time bucket) groups one attribution span wide, each view is also copied into the
-    following bucket, and a running maximum of view time inside each group answers the
-    question. A group holds at most two spans of one ad's events, so an ad viewed
-    everywhere is spread over many tasks. Events without a time only count; they are
-    spread over ``null_time_buckets`` random groups so that they never pile up in one.
+    click, each click only asks for the latest view at or before it:
+
+    1. events are first counted per (ad, kind, instant), so repeated instants of a hot
+       ad collapse to one row (partial aggregation absorbs them before the shuffle);
+    2. instants are cut into (ad, time bucket) groups one attribution span wide, and each
+       view instant is also copied into the following bucket;
+    3. a running maximum of view time inside each group answers the question, and the
+       counts carried along give views, clicks and attributed clicks per ad.
+
+    A group holds at most the distinct instants of one ad in two spans, a bound set by
+    the clock rather than by the data, so an ad drawing most views never lands whole in
+    one task. Events without a time only count.
     """
     span_us = int(within_minutes) * _MINUTE_US
     events = (views.select("ad_id", F.col("event_time").alias("t"), F.lit(True).alias("is_view"))
               .unionByName(clicks.select("ad_id", F.col("event_time").alias("t"),
                                          F.lit(False).alias("is_view")))
-              .where(F.col("ad_id").isNotNull())
-              .withColumn("_us", F.unix_micros("t")))
-    timed_bucket = F.floor(F.col("_us") / F.lit(span_us)).cast("long")
-    untimed_bucket = F.lit(-1) - F.floor(F.rand(seed=3) * null_time_buckets).cast("long")
-    buckets = (F.when(F.col("_us").isNull(), F.array(untimed_bucket))
-               .when(F.col("is_view"), F.array(timed_bucket, timed_bucket + 1))
-               .otherwise(F.array(timed_bucket)))
-    # ``_copy`` is 1 for the extra copy of a view in the following bucket.
-    placed = events.select("ad_id", "is_view", "_us", F.posexplode(buckets).alias("_copy", "_bucket"))
+              .where(F.col("ad_id").isNotNull()))
+    instants = (events.groupBy("ad_id", "is_view", F.unix_micros("t").alias("_us"))
+                .agg(F.count(F.lit(1)).alias("_n")))
+    bucket = F.floor(F.col("_us") / F.lit(span_us)).cast("long")
+    buckets = (F.when(F.col("_us").isNull(), F.array(F.lit(None).cast("long")))
+               .when(F.col("is_view"), F.array(bucket, bucket + 1))
+               .otherwise(F.array(bucket)))
+    # ``_copy`` is 1 for the extra copy of a view instant in the following bucket.
+    placed = instants.select("ad_id", "is_view", "_us", "_n",
+                             F.posexplode(buckets).alias("_copy", "_bucket"))
     # Views sort before clicks at the same instant, so an equal time attributes.
     order = Window.partitionBy("ad_id", "_bucket").orderBy(
         F.col("_us"), F.col("is_view").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -113,10 +119,11 @@ def click_through(views: DataFrame, clicks: DataFrame, within_minutes: int = 1,
     flagged = placed.withColumn("_latest_view", latest_view)
     attributed = (~F.col("is_view") & F.col("_us").isNotNull()
                   & (F.col("_latest_view") >= F.col("_us") - F.lit(span_us)))
+    zero = F.lit(0).cast("long")
     return flagged.groupBy("ad_id").agg(
-        F.count_if(F.col("is_view") & (F.col("_copy") == 0)).alias("views"),
-        F.count_if(~F.col("is_view")).alias("clicks"),
-        F.count_if(attributed).alias("attributed_clicks"))
+        F.coalesce(F.sum(F.when(F.col("is_view") & (F.col("_copy") == 0), F.col("_n"))), zero).alias("views"),
+        F.coalesce(F.sum(F.when(~F.col("is_view"), F.col("_n"))), zero).alias("clicks"),
+        F.coalesce(F.sum(F.when(attributed, F.col("_n"))), zero).alias("attributed_clicks"))
 
 
 def ad_click_through(spark: SparkSession, base_dir: str, within_minutes: int = 1) -> DataFrame:
