@@ -11,11 +11,16 @@ Strategies, all giving the same rows:
 * ``salted``    -- shuffled join that spreads every key over ``salt_buckets`` tasks by
                    salting the fact side and replicating lookup rows once per salt, so a
                    key holding a third of all rows still lands in many tasks without
-                   relying on adaptive execution.
+                   relying on adaptive execution;
+* ``bucketed``  -- the lookup is first stored once as a table bucketed and sorted on
+                   the keys (``bucketed_lookup``); joins then shuffle only the fact side.
+                   This suits a stream joined to a large lookup: each micro-batch moves
+                   its own rows, never the lookup.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,7 +29,11 @@ from pyspark.sql.types import (BinaryType, BooleanType, ByteType, DateType, Deci
                                DoubleType, FloatType, IntegerType, LongType, ShortType,
                                StringType, TimestampNTZType, TimestampType)
 
-STRATEGIES = ("auto", "broadcast", "merge", "salted")
+from shopflow.session import fresh_dir
+
+STRATEGIES = ("auto", "broadcast", "merge", "salted", "bucketed")
+# Target size of one bucket of a bucketed lookup.
+BUCKET_BYTES = 128 * 1024 * 1024
 # Largest lookup, in measured bytes, that ``broadcast`` will ship to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _SALT = "_salt"
@@ -63,13 +72,31 @@ def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> b
 
 
 def resolve_strategy(lookup: DataFrame, strategy: str,
-                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> str:
-    """``broadcast`` stays only when the measured lookup fits the budget, else ``merge``."""
+                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                     fallback: str = "merge") -> str:
+    """``broadcast`` stays only when the measured lookup fits the budget, else ``fallback``."""
     if strategy == "broadcast" and not fits_broadcast(lookup, max_broadcast_bytes):
-        return "merge"
+        return fallback
     return strategy
 
 
+def bucketed_lookup(lookup: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Store ``lookup`` once as an external table bucketed and sorted on ``keys`` in a
+    fresh folder under the shared work root, and return that table.
+
+    Without ``buckets``, one bucket per 128 MB of measured data, and at least one per
+    core, so each join task reads one bucket of bounded size.
+    """
+    spark = lookup.sparkSession
+    if buckets is None:
+        buckets = max(spark.sparkContext.defaultParallelism,
+                      -(-measured_bytes(lookup) // BUCKET_BYTES))
+    name = f"shopflow_lookup_{uuid.uuid4().hex[:12]}"
+    (lookup.write.bucketBy(int(buckets), *keys).sortBy(*keys)
+     .option("path", fresh_dir(spark, name)).saveAsTable(name))
+    return spark.table(name)
+
+
 def lookup_join(fact: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner",
                 strategy: str = "auto", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                 salt_buckets: int = 32, size_checked: bool = False) -> DataFrame:
@@ -89,6 +116,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return fact.join(F.broadcast(lookup), keys, how)
     if strategy == "merge":
         return fact.join(lookup.hint("merge"), keys, how)
+    if strategy == "bucketed":
+        return fact.join(bucketed_lookup(lookup, keys), keys, how)
     if strategy == "salted":
         salted_fact = fact.withColumn(_SALT, F.floor(F.rand(seed=7) * salt_buckets).cast("int"))
         salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))

@@ -14,6 +14,7 @@ from shopflow.operators.ordering import max_before
 from shopflow.operators.ranking import top_k_per_group
 from shopflow.plans.ads import click_through
 from shopflow.plans.skew import key_totals, read_facts, read_labels
+from shopflow.session import scoped_conf
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=UTC)
@@ -68,6 +69,18 @@ def test_lookup_plans(spark, sf_dir):
     assert "BroadcastHashJoin" not in plan_text(over_budget)
 
 
+def test_bucketed_lookup_is_not_shuffled(spark, sf_dir):
+    facts, labels = read_facts(spark, sf_dir), read_labels(spark, sf_dir)
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with scoped_conf(spark, no_broadcast):
+        joined = lookup_join(facts, labels, ["key"], strategy="bucketed")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert joined.count() == facts.join(labels, "key").count()
+
+
 def test_left_lookup_keeps_unmatched(spark, odd_dir):
     facts, labels = read_facts(spark, odd_dir), read_labels(spark, odd_dir)
     for strategy in STRATEGIES:

@@ -226,6 +226,15 @@ def test_stream_word_counts_equal_batch(spark, odd_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_large_lookup_is_bucketed_with_same_rows(spark, small_dir):
+    """A tier lookup over the broadcast budget is joined as a bucketed table instead."""
+    broadcast = order_streams.enrich_orders_with_tiers(spark, small_dir, slices=2)
+    bucketed = order_streams.enrich_orders_with_tiers(spark, small_dir, slices=2,
+                                                      max_broadcast_bytes=1)
+    assert bucketed.count() == broadcast.count()
+    assert bucketed.exceptAll(broadcast).count() == 0
+
+
 def test_monitor_totals_and_pass_through(spark, small_dir):
     totals = RunningTotals(tick_streams.METRICS_NAME)
     out = tick_streams.stream_error_monitor(spark, small_dir, slices=3, totals=totals)
