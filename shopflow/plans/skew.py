@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.joins import lookup_join
-from shopflow.sources.tables import SKEW_FACTS_SCHEMA, SKEW_LABELS_SCHEMA, read_table
+from shopflow.sources.tables import SKEW_FACTS_SCHEMA, SKEW_LABELS_SCHEMA, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,9 @@ FROM skew_facts f JOIN skew_labels l ON f.key = l.key GROUP BY f.key, l.label
 
 
 def read_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "skew_facts", SKEW_FACTS_SCHEMA)
+    """The fact table, spread over every core when stored in too few splits: adaptive
+    execution splits a skewed join partition by map outputs, so it needs several."""
+    return spread(read_table(spark, base_dir, "skew_facts", SKEW_FACTS_SCHEMA))
 
 
 def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:

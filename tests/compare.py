@@ -47,7 +47,7 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str,
     """Same rows, counted with multiplicity (and in the same order with ``ordered``)."""
     got = spark_rows(df)
     want = duck_rows(con, sql)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs SQL {len(want)}"
     if ordered:
         assert got == want
         return

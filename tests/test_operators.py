@@ -150,3 +150,23 @@ def test_click_through_matches_brute_force(spark):
         want = sum(1 for a, c in clicks if a == ad
                    and any(v <= c <= v + dt.timedelta(minutes=1) for v in vs))
         assert got.get(ad, 0) == want
+
+
+def test_sort_merge_lookup_splits_the_dominant_key(spark, sf_dir):
+    """With skew thresholds scaled down to the test data, adaptive execution splits the
+    partition of the dominant key, and the rows stay the same."""
+    facts, labels = read_facts(spark, sf_dir), read_labels(spark, sf_dir)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_conf(spark, settings):
+        joined = lookup_join(facts, labels, ["key"], strategy="merge")
+        rows = len(joined.collect())
+        final_plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in final_plan
+    assert rows == facts.join(labels, "key").count()
