@@ -19,7 +19,8 @@ WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 
 def start_word_counts(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                       state_partitions: int | None = None,
-                      state_store: str | None = "rocksdb") -> StreamingQuery:
+                      state_store: str | None = "rocksdb",
+                      compact_every: int | None = 10) -> StreamingQuery:
     """Keep a count per word across batches; after each batch, store the words whose
     counts changed with their new totals (a change log keyed by word).
 
@@ -27,7 +28,8 @@ def start_word_counts(lines: DataFrame, output: str, checkpoint: str, trigger: d
     the RocksDB state store by default rather than on the executors' heaps.
     """
     counts = count_words(lines)
-    writer = (counts.writeStream.outputMode("update").foreachBatch(ChangeLogWriter(output))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(ChangeLogWriter(output, ["word"], compact_every))
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     return start_query(writer, lines.sparkSession, state_partitions, state_store)
 
@@ -38,7 +40,8 @@ def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
                             trigger_interval: str = "10 seconds",
                             state_partitions: int | None = None,
                             state_store: str | None = "rocksdb",
-                            timeout_seconds: float | None = None) -> DataFrame:
+                            timeout_seconds: float | None = None,
+                            compact_every: int | None = 10) -> DataFrame:
     """Running word counts. Live, lines are text files arriving in ``lines_dir`` (one line
     per row, like a socket source but replayable and parallel); otherwise the text_lines
     table is replayed. Returns the latest count per word."""
@@ -52,7 +55,7 @@ def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_word_counts(streams[0], output, checkpoint, trigger, state_partitions,
-                                 state_store)
+                                 state_store, compact_every)
 
     drive(feeds, start, trigger_interval, timeout_seconds)
     return read_latest(spark, output, WORD_COUNT_SCHEMA, ["word"])
