@@ -95,17 +95,27 @@ def run_job(spark: SparkSession, name: str, base_dir: str | None = None, **param
         raise SystemExit(f"job {name!r} has no parameter(s) {sorted(unknown)}")
     if "base_dir" in accepted and base_dir is not None:
         params["base_dir"] = base_dir
+    missing = [p.name for p in list(accepted.values())[1:]
+               if p.default is inspect.Parameter.empty and p.name not in params]
+    if missing:
+        raise SystemExit(f"job {name!r} needs --param {'=... --param '.join(missing)}=...")
     return job(spark, **params)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shopflow", description="Run a shopflow job by name.")
-    parser.add_argument("--job", required=True, help="job name (an unknown name lists the known ones)")
+    parser.add_argument("--job", help="job name")
+    parser.add_argument("--list", action="store_true", help="list the jobs and their parameters")
     parser.add_argument("--base-dir", help="folder holding the input tables")
     parser.add_argument("--param", action="append", default=[], help="key=value override")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     parser.add_argument("--master", help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
+    if args.list or not args.job:
+        for name, job in sorted(JOBS.items()):
+            params = list(inspect.signature(job).parameters.values())[1:]
+            print(name, " ".join(str(p) for p in params))
+        return 0
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shopflow").setLevel(logging.INFO)
     spark = build_session(f"shopflow-{args.job}", args.master)

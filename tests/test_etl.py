@@ -52,3 +52,5 @@ def test_launcher_runs_jobs_with_defaults_and_overrides(spark, small_dir):
         launcher.run_job(spark, "no_such_job", small_dir)
     with pytest.raises(SystemExit):
         launcher.run_job(spark, "top_earners", small_dir, no_such_param=1)
+    with pytest.raises(SystemExit, match="export_path"):
+        launcher.run_job(spark, "adults_per_city")
