@@ -100,3 +100,27 @@ def test_order_messages_round_trip(spark, odd_dir):
         F.date_trunc("second", "event_time").alias("event_time"))
     got = back.select("order_id", "city", "amount", "event_time")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_kafka_messages_are_unkeyed_utf8(spark, small_dir):
+    from shopflow.plans.orders import decode_order_payloads
+    from shopflow.sinks.kafka import as_kafka_messages
+    messages = as_kafka_messages(order_messages(decode_order_payloads(spark, small_dir)))
+    assert [f.dataType.simpleString() for f in messages.schema.fields] == ["binary", "binary"]
+    assert messages.where("key IS NOT NULL").count() == 0
+    first = messages.first()
+    assert bytes(first.value).decode("utf-8").startswith("{")
+
+
+def test_vectorized_wrapper(spark):
+    from shopflow.functions.udfs import vectorized
+    double = vectorized(lambda s: s * 2, "long")
+    assert [r[0] for r in spark.range(3).select(double("id")).collect()] == [0, 2, 4]
+
+
+def test_scoped_conf_restores_unset_keys(spark):
+    from shopflow.session import scoped_conf
+    key = "spark.sql.shopflow.test.setting"
+    with scoped_conf(spark, {key: "1"}):
+        assert spark.conf.get(key) == "1"
+    assert spark.conf.get(key, None) is None
