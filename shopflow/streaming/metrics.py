@@ -33,7 +33,10 @@ class RunningTotals:
         self.per_batch: dict[int, dict[str, int]] = {}
 
     def record(self, batch_id: int, metrics: dict[str, int]) -> None:
-        self.per_batch[batch_id] = dict(metrics)
+        metrics = dict(metrics)
+        if self.per_batch.get(batch_id) == metrics:
+            return
+        self.per_batch[batch_id] = metrics
         log.info("[%s] after batch %s: %s", self.name, batch_id, self.totals())
 
     def record_progress(self, progress) -> None:
