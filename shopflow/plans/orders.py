@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.payloads import (decode_orders, encode_order_message, is_json_object,
                                          parse_event_time, payload_text)
-from shopflow.operators.aggregates import money_sum
+from shopflow.operators.aggregates import MONEY_SUM_TYPE, money_sum
 from shopflow.operators.joins import lookup_join
 from shopflow.operators.ordering import max_before
 from shopflow.operators.windows import minute_end, windowed_aggregate
@@ -126,7 +126,8 @@ def late_records(decoded: DataFrame, delay_minutes: int = 5) -> DataFrame:
     seen = max_before(compact.select("broker_time", "event_time"), "broker_time", "event_time",
                       "max_seen_time")
     joined = compact.where(F.col("event_time").isNotNull()).join(seen, "broker_time")
-    late = minute_end(F.col("event_time")) <= F.col("max_seen_time") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    late = minute_end(F.col("event_time")) <= F.col("max_seen_time") - delay
     return joined.where(late).select("topic", "partition", "offset", "city", "amount",
                                      "event_time", "max_seen_time")
 
@@ -157,7 +158,7 @@ def publish_order_events(spark: SparkSession, base_dir: str,
 
 
 def feed_health(records: DataFrame) -> DataFrame:
-    """Ingest health counts for a record feed, in one pass plus one distinct count.
+    """Ingest health counts for a record feed, from one aggregation by payload value.
 
     ``records``; ``undecodable`` (NULL, empty or not one JSON object);
     ``missing_event_time`` and ``missing_amount`` among decodable records; and
@@ -199,7 +200,7 @@ def tier_revenue(decoded: DataFrame, tiers: DataFrame, window: str = "1 minute",
     orders = decoded.where((F.col("type") == F.lit("order")) & F.col("event_time").isNotNull())
     per_buyer = (orders.groupBy(F.window("event_time", window).alias("w"), "user_id")
                  .agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.col("amount").cast("decimal(30,8)")).alias("amt")))
+                      F.sum(F.col("amount").cast(MONEY_SUM_TYPE)).alias("amt")))
     with_tier = lookup_join(per_buyer, tiers.select("user_id", "vip_level"), ["user_id"],
                             how="left", strategy=join_strategy)
     return (with_tier.groupBy("w", "vip_level")
