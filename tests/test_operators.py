@@ -15,6 +15,7 @@ from shopflow.operators.ranking import top_k_per_group
 from shopflow.plans.ads import click_through
 from shopflow.plans.skew import key_totals, read_facts, read_labels
 from shopflow.session import scoped_conf
+from shopflow.sources.tables import spread
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=UTC)
@@ -154,8 +155,10 @@ def test_click_through_matches_brute_force(spark):
 
 def test_sort_merge_lookup_splits_the_dominant_key(spark, sf_dir):
     """With skew thresholds scaled down to the test data, adaptive execution splits the
-    partition of the dominant key, and the rows stay the same."""
-    facts, labels = read_facts(spark, sf_dir), read_labels(spark, sf_dir)
+    partition of the dominant key, and the rows stay the same. Splitting works on map
+    outputs, so the one-file test table is first spread over several tasks, as a table
+    stored in many files already is."""
+    facts, labels = spread(read_facts(spark, sf_dir), 4), read_labels(spark, sf_dir)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
