@@ -45,19 +45,18 @@ def _is_local(spark: SparkSession) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged inputs and job outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``. When that is unset, a local session gets
-    a fresh private folder (and the setting is filled in); a cluster session raises,
-    because a machine-local folder is not visible to executors on other hosts.
+    It is the cluster's ``spark.checkpoint.dir``, or else the checkpoint folder already
+    set on the SparkContext. When neither exists, a local session gets a fresh private
+    folder (set as the context's checkpoint folder); a cluster session raises, because a
+    machine-local folder is not visible to executors on other hosts.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="shopflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
