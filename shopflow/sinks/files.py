@@ -2,14 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.session import fresh_dir
 
+VERSION = "version"
+
+
+def write_new_version(df: DataFrame, output: str) -> str:
+    """Write ``df`` as a new version of the Parquet table at ``output`` and return its name.
+
+    Each run lands in its own folder ``output/version=<UTC time>-<id>``; versions sort by
+    the time they were written. Nothing earlier is deleted: readers that go through
+    ``read_newest_version`` see the newest version only, so a new run replaces the
+    table's contents for them while older versions stay available.
+    """
+    name = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    df.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{VERSION}={name}")
+    return name
+
+
+def read_newest_version(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of the newest version of the table at ``output``."""
+    versions = spark.read.parquet(output)
+    newest = versions.agg(F.max(VERSION).alias("_newest"))
+    return (versions.join(F.broadcast(newest), F.col(VERSION) == F.col("_newest"))
+            .drop(VERSION, "_newest"))
+
 
-def write_parquet_replace(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a Parquet folder at ``path``, replacing any earlier output there."""
-    df.write.mode("overwrite").parquet(path)
+def read_version(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The rows of one version of the table at ``output``."""
+    try:
+        return spark.read.parquet(f"{output.rstrip('/')}/{VERSION}={name}")
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no version {name} under {output}") from err
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -41,6 +41,7 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
             .csv(path))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a CSV export folder with a header line in each part file."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a CSV export folder with a header line in each part file; by
+    default the folder must not exist yet."""
     df.write.options(**_DIALECT).mode(mode).csv(path)

@@ -9,6 +9,7 @@ from compare import assert_same_rows
 from shopflow import launcher
 from shopflow.plans import shoppers
 from shopflow.session import fresh_dir
+from shopflow.sinks.files import read_newest_version
 from shopflow.sources.csv import write_csv
 from shopflow.sources.tables import read_table
 
@@ -24,12 +25,14 @@ def test_csv_round_trip(spark, odd_dir, odd_duck):
     assert_same_rows(shoppers.load_shoppers_csv(spark, path), odd_duck, shoppers.SHOPPERS_FROM_CSV_SQL)
 
 
-def test_adults_per_city_replaces_output(spark, odd_dir, odd_duck):
+def test_adults_per_city_new_run_replaces_output(spark, odd_dir, odd_duck):
     path = export(spark, odd_dir)
     output = fresh_dir(spark, "t-adults")
-    shoppers.adults_per_city(spark, path, output)
+    shoppers.adults_per_city(spark, path, output, older_than=60)
     again = shoppers.adults_per_city(spark, path, output)
     assert_same_rows(again, odd_duck, shoppers.ADULTS_PER_CITY_SQL)
+    newest = read_newest_version(spark, output)
+    assert_same_rows(newest.select("city", "count"), odd_duck, shoppers.ADULTS_PER_CITY_SQL)
 
 
 def test_missing_export_fails_loudly(spark):
