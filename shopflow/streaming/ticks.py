@@ -39,15 +39,23 @@ SELECT "timestamp", value, value * 2 AS doubled_value FROM rate_ticks
 """
 
 
-def rate_source(spark: SparkSession, rows_per_second: int = 5) -> DataFrame:
-    """A live rate source: ``timestamp`` and consecutive ``value`` from 0."""
+def rate_source(spark: SparkSession, rows_per_second: int = 5,
+                rows_per_batch: int | None = None) -> DataFrame:
+    """A live rate source: ``timestamp`` and consecutive ``value`` from 0.
+
+    With ``rows_per_batch`` every micro-batch holds exactly that many rows, whatever the
+    wall-clock pace (the ``rate-micro-batch`` source), which makes runs repeatable.
+    """
+    if rows_per_batch:
+        return (spark.readStream.format("rate-micro-batch")
+                .option("rowsPerBatch", str(rows_per_batch)).load())
     return spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
 
 
 def tick_feeds(spark: SparkSession, base_dir: str | None, live: bool, rows_per_second: int,
-               slices: int, label: str) -> Feeds:
+               slices: int, label: str, rows_per_batch: int | None = None) -> Feeds:
     if live:
-        return Feeds(live=[rate_source(spark, rows_per_second)])
+        return Feeds(live=[rate_source(spark, rows_per_second, rows_per_batch)])
     return table_feed(read_table(spark, base_dir, "rate_ticks", RATE_TICKS_SCHEMA), slices, label,
                       order_col="value")
 
@@ -101,13 +109,15 @@ def stream_batch_delivery(spark: SparkSession, base_dir: str | None = None, live
                           rows_per_second: int = 5, output: str | None = None,
                           checkpoint: str | None = None, slices: int = DEFAULT_SLICES,
                           trigger_interval: str = "10 seconds",
-                          timeout_seconds: float | None = None) -> DataFrame:
+                          timeout_seconds: float | None = None,
+                          rows_per_batch: int | None = None) -> DataFrame:
     """Double each tick and deliver every micro-batch once, idempotently per batch id.
     Returns everything delivered."""
     output = output or fresh_dir(spark, "tick_delivery")
     checkpoint = checkpoint or fresh_dir(spark, "tick_delivery-checkpoint")
     writer = BatchFolderWriter(output)
-    feeds = tick_feeds(spark, base_dir, live, rows_per_second, slices, "tick_delivery")
+    feeds = tick_feeds(spark, base_dir, live, rows_per_second, slices, "tick_delivery",
+                       rows_per_batch)
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_delivery(streams[0], writer, checkpoint, trigger)

@@ -265,6 +265,19 @@ def test_monitor_totals_and_pass_through(spark, small_dir):
     assert totals.totals()["total"] == want.total
 
 
+def test_live_delivery_has_no_gaps_or_repeats(spark):
+    """A live run on a fixed-size rate source, stopped after a few triggers and started
+    again on the same checkpoint: the delivered values are exactly 0..n-1."""
+    output, checkpoint = fresh_dir(spark, "t-live"), fresh_dir(spark, "t-live-ck")
+    for _ in range(2):
+        tick_streams.stream_batch_delivery(spark, live=True, rows_per_batch=7, output=output,
+                                           checkpoint=checkpoint, trigger_interval="1 second",
+                                           timeout_seconds=4)
+    values = sorted(r.value for r in read_delivered(spark, output, tick_streams.DOUBLED_SCHEMA).collect())
+    assert values and values == list(range(len(values)))
+    assert len(values) % 7 == 0
+
+
 def test_delivery_and_vip_laws(spark, small_dir):
     delivered = tick_streams.stream_batch_delivery(spark, small_dir, slices=3)
     ticks = tick_jobs.read_ticks(spark, small_dir)
