@@ -78,13 +78,15 @@ def stream_error_monitor(spark: SparkSession, base_dir: str | None = None, live:
                          checkpoint: str | None = None, slices: int = DEFAULT_SLICES,
                          trigger_interval: str = "3 seconds",
                          timeout_seconds: float | None = None,
-                         totals: RunningTotals | None = None) -> DataFrame:
+                         totals: RunningTotals | None = None,
+                         rows_per_batch: int | None = None) -> DataFrame:
     """Pass a tick stream through while reporting running totals after each batch.
     Returns the rows written; ``totals`` (if given) holds the final counts."""
     output = output or fresh_dir(spark, "tick_monitor")
     checkpoint = checkpoint or fresh_dir(spark, "tick_monitor-checkpoint")
     totals = totals if totals is not None else RunningTotals(METRICS_NAME)
-    feeds = tick_feeds(spark, base_dir, live, rows_per_second, slices, "tick_monitor")
+    feeds = tick_feeds(spark, base_dir, live, rows_per_second, slices, "tick_monitor",
+                       rows_per_batch)
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_monitor(streams[0], output, checkpoint, trigger)

@@ -278,6 +278,15 @@ def test_live_delivery_has_no_gaps_or_repeats(spark):
     assert len(values) % 7 == 0
 
 
+def test_live_monitor_totals_match_its_output(spark):
+    totals = RunningTotals(tick_streams.METRICS_NAME)
+    out = tick_streams.stream_error_monitor(spark, live=True, rows_per_batch=9, totals=totals,
+                                            trigger_interval="1 second", timeout_seconds=4)
+    rows = out.count()
+    errors = out.where(F.pmod("value", F.lit(3)) == 0).count()
+    assert rows > 0 and totals.totals() == {"total": rows, "error": errors}
+
+
 def test_delivery_and_vip_laws(spark, small_dir):
     delivered = tick_streams.stream_batch_delivery(spark, small_dir, slices=3)
     ticks = tick_jobs.read_ticks(spark, small_dir)
