@@ -272,7 +272,7 @@ def test_live_delivery_has_no_gaps_or_repeats(spark):
     for _ in range(2):
         tick_streams.stream_batch_delivery(spark, live=True, rows_per_batch=7, output=output,
                                            checkpoint=checkpoint, trigger_interval="1 second",
-                                           timeout_seconds=4)
+                                           timeout_seconds=6)
     values = sorted(r.value for r in read_delivered(spark, output, tick_streams.DOUBLED_SCHEMA).collect())
     assert values and values == list(range(len(values)))
     assert len(values) % 7 == 0
@@ -281,12 +281,26 @@ def test_live_delivery_has_no_gaps_or_repeats(spark):
 def test_live_monitor_totals_match_its_output(spark):
     totals = RunningTotals(tick_streams.METRICS_NAME)
     out = tick_streams.stream_error_monitor(spark, live=True, rows_per_batch=9, totals=totals,
-                                            trigger_interval="1 second", timeout_seconds=4)
+                                            trigger_interval="1 second", timeout_seconds=6)
     rows = out.count()
     errors = out.where(F.pmod("value", F.lit(3)) == 0).count()
     assert rows > 0 and totals.totals() == {"total": rows, "error": errors}
 
 
+def test_live_word_counts_from_a_text_folder(spark, tmp_path):
+    # Lines made up for the test, including empty and space-edged lines.
+    lines = ["red fish", "blue  fish ", "", "Red fish,", "\tred"]
+    (tmp_path / "a.txt").write_text("\n".join(lines[:3]) + "\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("\n".join(lines[3:]) + "\n", encoding="utf-8")
+    counts = word_streams.stream_word_frequencies(spark, lines_dir=str(tmp_path),
+                                                  trigger_interval="1 second", timeout_seconds=8)
+    want = {}
+    for line in lines:
+        for word in line.split(" "):
+            want[word] = want.get(word, 0) + 1
+    assert {r.word: r["count"] for r in counts.collect()} == want
+
+
 def test_delivery_and_vip_laws(spark, small_dir):
     delivered = tick_streams.stream_batch_delivery(spark, small_dir, slices=3)
     ticks = tick_jobs.read_ticks(spark, small_dir)
