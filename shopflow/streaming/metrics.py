@@ -1,8 +1,8 @@
-"""Running record and error totals for streaming queries.
+"""Running totals for streaming queries.
 
-Counters come from ``DataFrame.observe``: each micro-batch computes its named metrics as
-part of the batch's own execution and reports them in the query progress. Totals are
-kept per batch id, so a batch that runs again after a failure replaces its earlier
+Per-batch counts come either from ``DataFrame.observe`` (computed as part of the batch's
+own execution and reported in the query progress) or from a job's own writer. Totals
+are kept per batch id, so a batch that runs again after a failure replaces its earlier
 numbers instead of adding to them, however often the rows are evaluated.
 """
 
@@ -12,19 +12,12 @@ import contextlib
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 log = logging.getLogger(__name__)
 
 
-def observe_totals(df: DataFrame, name: str, flag: Column, total_name: str = "total",
-                   flag_name: str = "error") -> DataFrame:
-    """``df`` unchanged, with per-batch metrics ``total`` (rows) and ``error`` (flagged rows)."""
-    return df.observe(name, F.count(F.lit(1)).alias(total_name), F.count_if(flag).alias(flag_name))
-
-
 class RunningTotals:
     """Per-batch observed metrics of one metric name, summed into running totals."""
 

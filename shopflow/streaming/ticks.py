@@ -18,16 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.plans.ticks import is_error_tick
 from shopflow.session import fresh_dir
-from shopflow.sinks.batches import BatchFolderWriter, read_delivered
+from shopflow.sinks.batches import BatchFolderWriter, read_batches, read_delivered, write_batch
 from shopflow.sinks.jdbc import JdbcBatchAppender
 from shopflow.sources.tables import RATE_TICKS_SCHEMA, read_table
 from shopflow.streaming.feeds import DEFAULT_SLICES, Feeds, drive, table_feed
-from shopflow.streaming.metrics import RunningTotals, observe_totals, reporting
+from shopflow.streaming.metrics import RunningTotals
 from shopflow.streaming.runner import start_query
 
 MONITOR_SCHEMA = "timestamp TIMESTAMP, value BIGINT, processed_val STRING"
 DOUBLED_SCHEMA = "timestamp TIMESTAMP, value BIGINT, doubled_value BIGINT"
 METRICS_NAME = "tick_metrics"
+COUNTS_SCHEMA = "total BIGINT, error BIGINT"
 
 # Reference SQL (DuckDB): the monitor passes every tick through with its value as text,
 # and delivery hands on every tick with its value doubled.
@@ -60,17 +61,51 @@ def tick_feeds(spark: SparkSession, base_dir: str | None, live: bool, rows_per_s
                       order_col="value")
 
 
-def monitored(ticks: DataFrame, name: str = METRICS_NAME) -> DataFrame:
-    """Ticks passed through with ``processed_val`` (the value as decimal text) and
-    per-batch metrics ``total`` and ``error`` (values divisible by 3)."""
-    out = ticks.select("timestamp", "value", F.col("value").cast("string").alias("processed_val"))
-    return observe_totals(out, name, is_error_tick(F.col("value")))
+def monitored(ticks: DataFrame) -> DataFrame:
+    """Ticks passed through with ``processed_val``, the value as decimal text."""
+    return ticks.select("timestamp", "value", F.col("value").cast("string").alias("processed_val"))
 
 
-def start_monitor(ticks: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    writer = (monitored(ticks).writeStream.outputMode("append").format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint).trigger(**trigger))
-    return start_query(writer, ticks.sparkSession)
+class MonitorWriter:
+    """``foreachBatch`` writer of the monitor: stores each batch's rows and its counts.
+
+    For batch N it counts ``total`` rows and ``error`` rows (values divisible by 3) in
+    one aggregate over the persisted batch, stores the rows and the counts under batch
+    id N (a repeated batch replaces its own earlier attempt), and adds the counts to the
+    running totals. The counts live next to the output, so totals survive restarts.
+    """
+
+    def __init__(self, output: str, counts_path: str, totals: RunningTotals):
+        self.output = output
+        self.counts_path = counts_path
+        self.totals = totals
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            counts = batch.agg(F.count(F.lit(1)).alias("total"),
+                               F.count_if(is_error_tick(F.col("value"))).alias("error")).first()
+            if counts["total"]:
+                write_batch(batch, batch_id, self.output)
+            spark = batch.sparkSession
+            write_batch(spark.createDataFrame([(counts["total"], counts["error"])], COUNTS_SCHEMA),
+                        batch_id, self.counts_path)
+            self.totals.record(batch_id, counts.asDict())
+        finally:
+            batch.unpersist()
+
+
+def restore_totals(spark: SparkSession, counts_path: str, totals: RunningTotals) -> None:
+    """Seed ``totals`` with the counts of every batch stored before a restart."""
+    for row in read_batches(spark, counts_path, COUNTS_SCHEMA).collect():
+        totals.per_batch[row["batch_id"]] = {"total": row["total"], "error": row["error"]}
+
+
+def start_monitor(ticks: DataFrame, writer: MonitorWriter, checkpoint: str,
+                  trigger: dict) -> StreamingQuery:
+    stream = (monitored(ticks).writeStream.foreachBatch(writer)
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    return start_query(stream, ticks.sparkSession)
 
 
 def stream_error_monitor(spark: SparkSession, base_dir: str | None = None, live: bool = False,
@@ -80,20 +115,26 @@ def stream_error_monitor(spark: SparkSession, base_dir: str | None = None, live:
                          timeout_seconds: float | None = None,
                          totals: RunningTotals | None = None,
                          rows_per_batch: int | None = None) -> DataFrame:
-    """Pass a tick stream through while reporting running totals after each batch.
-    Returns the rows written; ``totals`` (if given) holds the final counts."""
+    """Pass a tick stream through while reporting running record and error totals after
+    each batch. Returns the rows written; ``totals`` (if given) holds the final counts.
+
+    The per-batch counts are stored beside the output (``output + "-counts"``), so a job
+    restarted on the same checkpoint and output continues its totals.
+    """
     output = output or fresh_dir(spark, "tick_monitor")
     checkpoint = checkpoint or fresh_dir(spark, "tick_monitor-checkpoint")
+    counts_path = output.rstrip("/") + "-counts"
     totals = totals if totals is not None else RunningTotals(METRICS_NAME)
+    restore_totals(spark, counts_path, totals)
+    writer = MonitorWriter(output, counts_path, totals)
     feeds = tick_feeds(spark, base_dir, live, rows_per_second, slices, "tick_monitor",
                        rows_per_batch)
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
-        return start_monitor(streams[0], output, checkpoint, trigger)
+        return start_monitor(streams[0], writer, checkpoint, trigger)
 
-    with reporting(spark, totals, live):
-        drive(feeds, start, trigger_interval, timeout_seconds, after_batch=totals.collect)
-    return spark.read.schema(MONITOR_SCHEMA).parquet(output)
+    drive(feeds, start, trigger_interval, timeout_seconds)
+    return read_delivered(spark, output, MONITOR_SCHEMA)
 
 
 def doubled(ticks: DataFrame) -> DataFrame:

@@ -278,6 +278,23 @@ def test_live_delivery_has_no_gaps_or_repeats(spark):
     assert len(values) % 7 == 0
 
 
+def test_monitor_totals_survive_a_restart(spark, small_dir):
+    """A second run on the same checkpoint and output, in a fresh totals object (as in a
+    new process), continues the totals instead of starting from zero."""
+    output, checkpoint = fresh_dir(spark, "t-mon"), fresh_dir(spark, "t-mon-ck")
+    first = RunningTotals(tick_streams.METRICS_NAME)
+    tick_streams.stream_error_monitor(spark, live=True, rows_per_batch=5, output=output,
+                                      checkpoint=checkpoint, totals=first,
+                                      trigger_interval="1 second", timeout_seconds=4)
+    second = RunningTotals(tick_streams.METRICS_NAME)
+    out = tick_streams.stream_error_monitor(spark, live=True, rows_per_batch=5, output=output,
+                                            checkpoint=checkpoint, totals=second,
+                                            trigger_interval="1 second", timeout_seconds=4)
+    rows = out.count()
+    assert second.totals()["total"] == rows > first.totals()["total"] > 0
+    assert sorted(r.value for r in out.collect()) == list(range(rows))
+
+
 def test_live_monitor_totals_match_its_output(spark):
     totals = RunningTotals(tick_streams.METRICS_NAME)
     out = tick_streams.stream_error_monitor(spark, live=True, rows_per_batch=9, totals=totals,
