@@ -57,3 +57,19 @@ def test_launcher_runs_jobs_with_defaults_and_overrides(spark, small_dir):
         launcher.run_job(spark, "top_earners", small_dir, no_such_param=1)
     with pytest.raises(SystemExit, match="export_path"):
         launcher.run_job(spark, "adults_per_city")
+
+
+def test_launcher_command_line(small_dir):
+    """The module entry point lists jobs and runs one by name."""
+    import os
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    listed = subprocess.run([sys.executable, "-m", "shopflow", "--list"], capture_output=True,
+                            text=True, timeout=300, cwd=root)
+    assert "stream_city_revenue" in listed.stdout and "top_earners" in listed.stdout
+    ran = subprocess.run([sys.executable, "-m", "shopflow", "--job", "tick_error_totals",
+                          "--base-dir", small_dir, "--master", "local[1]"],
+                         capture_output=True, text=True, timeout=300, cwd=root)
+    assert ran.returncode == 0, ran.stderr[-2000:]
+    assert "total" in ran.stdout and "error" in ran.stdout
