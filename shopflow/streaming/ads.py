@@ -66,13 +66,14 @@ def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
                           trigger_interval: str = "10 seconds",
                           state_partitions: int | None = None,
                           timeout_seconds: float | None = None,
-                          state_store: str | None = None, salt_buckets: int = 4) -> DataFrame:
+                          state_store: str | None = None, salt_buckets: int = 4,
+                          max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Every view paired with every click of the same ad within a minute after it, from
     the ad_views and ad_clicks streams. Returns the pairs appended so far."""
     output = output or fresh_dir(spark, "ad_attribution")
     checkpoint = checkpoint or fresh_dir(spark, "ad_attribution-checkpoint")
     feeds = topic_feeds(spark, base_dir, [AD_VIEW_TOPIC, AD_CLICK_TOPIC], bootstrap_servers, slices,
-                        "ad_attribution")
+                        "ad_attribution", max_offsets_per_trigger=max_offsets_per_trigger)
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_attribution(streams[0], streams[1], output, checkpoint, trigger, within, delay,
