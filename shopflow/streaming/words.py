@@ -41,14 +41,19 @@ def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
                             state_partitions: int | None = None,
                             state_store: str | None = "rocksdb",
                             timeout_seconds: float | None = None,
-                            compact_every: int | None = 10) -> DataFrame:
+                            compact_every: int | None = 10,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts. Live, lines are text files arriving in ``lines_dir`` (one line
-    per row, like a socket source but replayable and parallel); otherwise the text_lines
-    table is replayed. Returns the latest count per word."""
+    per row, like a socket source but replayable and parallel), at most
+    ``max_files_per_trigger`` files per micro-batch; otherwise the text_lines table is
+    replayed. Returns the latest count per word."""
     output = output or fresh_dir(spark, "word_counts")
     checkpoint = checkpoint or fresh_dir(spark, "word_counts-checkpoint")
     if lines_dir:
-        feeds = Feeds(live=[spark.readStream.schema(TEXT_LINES_SCHEMA).text(lines_dir)])
+        reader = spark.readStream.schema(TEXT_LINES_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        feeds = Feeds(live=[reader.text(lines_dir)])
     else:
         feeds = table_feed(read_table(spark, base_dir, "text_lines", TEXT_LINES_SCHEMA), slices,
                            "word_counts")

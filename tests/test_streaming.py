@@ -310,7 +310,8 @@ def test_live_word_counts_from_a_text_folder(spark, tmp_path):
     (tmp_path / "a.txt").write_text("\n".join(lines[:3]) + "\n", encoding="utf-8")
     (tmp_path / "b.txt").write_text("\n".join(lines[3:]) + "\n", encoding="utf-8")
     counts = word_streams.stream_word_frequencies(spark, lines_dir=str(tmp_path),
-                                                  trigger_interval="1 second", timeout_seconds=8)
+                                                  trigger_interval="1 second", timeout_seconds=10,
+                                                  max_files_per_trigger=1)
     want = {}
     for line in lines:
         for word in line.split(" "):
