@@ -44,8 +44,12 @@ SELECT shopper_id, nullif(name, '') AS name, age, city, salary FROM shoppers
 """
 
 
-def read_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shopper table, read with its declared schema."""
+def read_shoppers(spark: SparkSession, base_dir: str | None,
+                  export_path: str | None = None) -> DataFrame:
+    """The shoppers, read with their declared schema: from the CSV export at
+    ``export_path`` when given, else from the shoppers table under ``base_dir``."""
+    if export_path:
+        return read_csv_typed(spark, export_path, SHOPPERS_SCHEMA)
     return read_table(spark, base_dir, "shoppers", SHOPPERS_SCHEMA)
 
 
@@ -78,27 +82,31 @@ def load_shoppers_csv(spark: SparkSession, export_path: str) -> DataFrame:
     return read_csv_typed(spark, export_path, SHOPPERS_SCHEMA)
 
 
-def top_earners(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+def top_earners(spark: SparkSession, base_dir: str | None = None, k: int = 2,
+                export_path: str | None = None) -> DataFrame:
     """Per city, the k shoppers with the highest salary, numbered 1..k.
 
     NULL salaries rank last; ties go to the smaller shopper id.
     """
     ranked = top_k_per_group(
-        read_shoppers(spark, base_dir), ["city"],
+        read_shoppers(spark, base_dir, export_path), ["city"],
         [F.col("salary").desc_nulls_last(), F.col("shopper_id").asc()], k)
     return ranked.select("city", "name", "salary", "rank")
 
 
-def top_earners_with_ties(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+def top_earners_with_ties(spark: SparkSession, base_dir: str | None = None, k: int = 2,
+                          export_path: str | None = None) -> DataFrame:
     """Per city, every shopper whose salary rank is at most k; ties share a rank."""
-    ranked = top_k_per_group(read_shoppers(spark, base_dir), ["city"],
+    ranked = top_k_per_group(read_shoppers(spark, base_dir, export_path), ["city"],
                              [F.col("salary").desc_nulls_last()], k, method="rank")
     return ranked.select("city", "shopper_id", "name", "salary", "rank")
 
 
-def masked_shopper_names(spark: SparkSession, base_dir: str) -> DataFrame:
+def masked_shopper_names(spark: SparkSession, base_dir: str | None = None,
+                         export_path: str | None = None) -> DataFrame:
     """Each shopper's name masked to its first character and four asterisks."""
-    return read_shoppers(spark, base_dir).select("shopper_id", mask_name(F.col("name")).alias("masked_name"))
+    shoppers = read_shoppers(spark, base_dir, export_path)
+    return shoppers.select("shopper_id", mask_name(F.col("name")).alias("masked_name"))
 
 
 def city_statistics(shoppers: DataFrame, older_than: int = 18) -> DataFrame:

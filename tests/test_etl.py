@@ -35,6 +35,20 @@ def test_adults_per_city_new_run_replaces_output(spark, odd_dir, odd_duck):
     assert_same_rows(newest.select("city", "count"), odd_duck, shoppers.ADULTS_PER_CITY_SQL)
 
 
+def test_ranking_and_masking_from_the_export(spark, odd_dir):
+    """The same jobs read from the CSV export agree with the table, where the export
+    turns empty names into NULL (which masks to the same text)."""
+    from pyspark.sql import functions as F
+    path = export(spark, odd_dir)
+    from_csv = shoppers.top_earners(spark, export_path=path)
+    from_table = shoppers.top_earners(spark, odd_dir).withColumn(
+        "name", F.when(F.col("name") != "", F.col("name")))
+    assert from_csv.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_csv).count() == 0
+    masked_csv = shoppers.masked_shopper_names(spark, export_path=path)
+    masked_table = shoppers.masked_shopper_names(spark, odd_dir)
+    assert masked_csv.exceptAll(masked_table).count() == 0
+
+
 def test_missing_export_fails_loudly(spark):
     with pytest.raises(AnalysisException):
         shoppers.adults_per_city(spark, fresh_dir(spark, "t-missing"))
