@@ -85,7 +85,9 @@ def bucketed_lookup(lookup: DataFrame, keys: Sequence[str], buckets: int | None
     fresh folder under the shared work root, and return that table.
 
     Without ``buckets``, one bucket per 128 MB of measured data, and at least one per
-    core, so each join task reads one bucket of bounded size.
+    core, so each join task reads one bucket of bounded size. The table is a snapshot:
+    a stream joined to it sees the lookup as of this call, where a lookup read from its
+    own files is read again for every micro-batch.
     """
     spark = lookup.sparkSession
     if buckets is None:
