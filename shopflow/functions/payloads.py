@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 # Declared payload fields per feed. The event time is declared as text and parsed
 # separately, so that only the exact zoneless form is accepted.
@@ -35,7 +35,7 @@ RECORD_COLUMNS = ("topic", "partition", "offset")
 
 
 def _struct(fields: str | StructType) -> StructType:
-    return fields if isinstance(fields, StructType) else _parse_datatype_string(fields)
+    return fields if isinstance(fields, StructType) else StructType.fromDDL(fields)
 
 
 def payload_text(value: Column | str = "value") -> Column:
