@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.aggregates import bucket_counts as count_buckets
@@ -38,7 +38,7 @@ def scaled_evens(spark: SparkSession, base_dir: str, divisor: int = 2, factor: i
     return scale_multiples(read_ticks(spark, base_dir), "value", divisor, factor)
 
 
-def is_error_tick(value) -> F.Column:
+def is_error_tick(value: Column) -> Column:
     """A tick is an error when its value is divisible by 3 (0 included)."""
     return F.pmod(value, F.lit(3)) == 0
 
