@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.plans.ticks import is_error_tick
 from shopflow.session import fresh_dir
-from shopflow.sinks.batches import BatchFolderWriter, read_batches, read_delivered, write_batch
+from shopflow.sinks.batches import (BATCH_ID, BatchFolderWriter, read_batches, read_delivered,
+                                    write_batch)
 from shopflow.sinks.jdbc import JdbcBatchAppender
 from shopflow.sources.tables import RATE_TICKS_SCHEMA, read_table
 from shopflow.streaming.feeds import DEFAULT_SLICES, Feeds, drive, table_feed
@@ -96,9 +97,17 @@ class MonitorWriter:
 
 
 def restore_totals(spark: SparkSession, counts_path: str, totals: RunningTotals) -> None:
-    """Seed ``totals`` with the counts of every batch stored before a restart."""
-    for row in read_batches(spark, counts_path, COUNTS_SCHEMA).collect():
-        totals.per_batch[row["batch_id"]] = {"total": row["total"], "error": row["error"]}
+    """Seed ``totals`` with the counts stored before a restart: the newest batch on its own
+    (it may run again), all earlier ones summed on the cluster into one row."""
+    counts = read_batches(spark, counts_path, COUNTS_SCHEMA)
+    newest = counts.agg(F.max(BATCH_ID)).first()[0]
+    if newest is None:
+        return
+    earlier = counts.where(F.col(BATCH_ID) < F.lit(newest)).agg(
+        F.sum("total").alias("total"), F.sum("error").alias("error")).first()
+    totals.seed(earlier.asDict(), newest - 1)
+    last = counts.where(F.col(BATCH_ID) == F.lit(newest)).first()
+    totals.record(newest, {"total": last["total"], "error": last["error"]})
 
 
 def start_monitor(ticks: DataFrame, writer: MonitorWriter, checkpoint: str,

@@ -260,8 +260,9 @@ def test_monitor_totals_and_pass_through(spark, small_dir):
     assert totals.totals() == {"total": want.total, "error": want.error}
     assert out.count() == ticks.count()
     assert out.where(F.col("processed_val") != F.col("value").cast("string")).count() == 0
-    # A batch reported twice counts once.
-    totals.record(0, totals.per_batch[0])
+    # The newest batch reported twice (as after a failure) counts once.
+    newest = max(totals.per_batch)
+    totals.record(newest, totals.per_batch[newest])
     assert totals.totals()["total"] == want.total
 
 
@@ -295,6 +296,16 @@ def test_monitor_totals_survive_a_restart(spark, small_dir):
     assert sorted(r.value for r in out.collect()) == list(range(rows))
 
 
+def test_running_totals_fold_old_batches_and_ignore_repeats():
+    totals = RunningTotals("m")
+    for batch_id in range(10):
+        totals.record(batch_id, {"total": 2, "error": 1})
+    totals.record(9, {"total": 2, "error": 1})      # the newest batch, run again
+    totals.record(3, {"total": 2, "error": 1})      # long folded; ignored
+    assert totals.totals() == {"total": 20, "error": 10}
+    assert len(totals.per_batch) <= RunningTotals.KEEP_BATCHES
+
+
 def test_live_monitor_totals_match_its_output(spark):
     totals = RunningTotals(tick_streams.METRICS_NAME)
     out = tick_streams.stream_error_monitor(spark, live=True, rows_per_batch=9, totals=totals,
