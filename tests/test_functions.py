@@ -124,3 +124,15 @@ def test_scoped_conf_restores_unset_keys(spark):
     with scoped_conf(spark, {key: "1"}):
         assert spark.conf.get(key) == "1"
     assert spark.conf.get(key, None) is None
+
+
+def test_invalid_utf8_payloads_do_not_fail_decoding(spark):
+    # Byte strings made up for the test: invalid UTF-8 inside and instead of JSON.
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    values = [b'{"order_id": "a\xff\xfe", "amount": 1, "timestamp": "2026-03-02 00:00:01"}',
+              b"\xff\xfe\x00", b'{"order_id": "ok"}']
+    raw = spark.createDataFrame(
+        [(None, v, "order_events", 0, i, base, 0) for i, v in enumerate(values)], KAFKA_RECORD_SCHEMA)
+    rows = decode_orders(raw).orderBy("offset").collect()
+    assert [r.amount for r in rows] == [1.0, None, None]
+    assert rows[0].event_time is not None and rows[1].order_id is None and rows[2].order_id == "ok"
