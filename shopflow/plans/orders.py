@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.payloads import (decode_orders, encode_order_message, is_json_object,
                                          parse_event_time, payload_text)
-from shopflow.operators.aggregates import MONEY_SUM_TYPE, money_sum
+from shopflow.operators.aggregates import combine_money, money_exact, money_spill, money_sum
 from shopflow.operators.joins import lookup_join
 from shopflow.operators.ordering import max_before
 from shopflow.operators.windows import minute_end, windowed_aggregate
@@ -200,11 +200,13 @@ def tier_revenue(decoded: DataFrame, tiers: DataFrame, window: str = "1 minute",
     orders = decoded.where((F.col("type") == F.lit("order")) & F.col("event_time").isNotNull())
     per_buyer = (orders.groupBy(F.window("event_time", window).alias("w"), "user_id")
                  .agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.col("amount").cast(MONEY_SUM_TYPE)).alias("amt")))
+                      F.sum(money_exact(F.col("amount"))).alias("amt"),
+                      F.sum(money_spill(F.col("amount"))).alias("spill")))
     with_tier = lookup_join(per_buyer, tiers.select("user_id", "vip_level"), ["user_id"],
                             how="left", strategy=join_strategy)
     return (with_tier.groupBy("w", "vip_level")
-            .agg(F.sum("n").alias("order_count"), F.sum("amt").cast("double").alias("total_amount"))
+            .agg(F.sum("n").alias("order_count"),
+                 combine_money(F.sum("amt"), F.sum("spill")).alias("total_amount"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "vip_level", "order_count", "total_amount"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import mask_name
-from shopflow.operators.aggregates import count_by
+from shopflow.operators.aggregates import count_by, money_sum
 from shopflow.operators.ranking import top_k_per_group
 from shopflow.session import fresh_dir
 from shopflow.sinks.files import read_version, write_new_version
@@ -128,7 +128,7 @@ def city_statistics(shoppers: DataFrame, older_than: int = 18) -> DataFrame:
         F.avg("salary").alias("avg_salary"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
-        F.sum(F.col("salary").cast("decimal(30,8)")).cast("double").alias("total_salary"),
+        money_sum(F.col("salary")).alias("total_salary"),
     )
 
 

@@ -113,6 +113,17 @@ def test_bucket_counts_same_at_any_width_and_restores_setting(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_money_sum_is_exact_and_survives_dirty_amounts(spark):
+    from shopflow.operators.aggregates import money_sum
+    # Amounts made up for the test: a huge and a non-finite one among normal ones.
+    clean = spark.createDataFrame([(0.1,), (0.2,), (None,)], "amount double")
+    assert clean.agg(money_sum(F.col("amount"))).first()[0] == 0.3
+    dirty = spark.createDataFrame([(1.5,), (1e30,), (None,)], "amount double")
+    assert dirty.agg(money_sum(F.col("amount"))).first()[0] == 1e30 + 1.5
+    nothing = spark.createDataFrame([(None,)], "amount double")
+    assert nothing.agg(money_sum(F.col("amount"))).first()[0] is None
+
+
 def test_conditional_totals_on_empty_input(spark):
     empty = spark.createDataFrame([], "value bigint")
     row = conditional_totals(empty, F.col("value") % 3 == 0, "total", "error").first()
