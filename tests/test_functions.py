@@ -136,3 +136,12 @@ def test_invalid_utf8_payloads_do_not_fail_decoding(spark):
     rows = decode_orders(raw).orderBy("offset").collect()
     assert [r.amount for r in rows] == [1.0, None, None]
     assert rows[0].event_time is not None and rows[1].order_id is None and rows[2].order_id == "ok"
+
+
+def test_non_numeric_literals_make_a_payload_undecodable(spark):
+    # Payloads made up for the test: NaN and Infinity are not valid JSON numbers.
+    raw = records(spark, ['{"order_id": "n", "amount": NaN}', '{"order_id": "i", "amount": Infinity}',
+                          '{"order_id": "h", "amount": 1e400}'])
+    rows = decode_orders(raw, with_decodable=True).orderBy("offset").collect()
+    assert [(r.decodable, r.order_id) for r in rows[:2]] == [(False, None), (False, None)]
+    assert rows[2].decodable and rows[2].order_id == "h"
