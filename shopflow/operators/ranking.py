@@ -2,7 +2,9 @@
 
 A rank filter with a literal bound lets Spark plan a partial ``WindowGroupLimit`` before
 the shuffle, so each map task sends at most k rows per group (plus ties for ``rank``).
-That keeps a group holding a large share of the rows from flooding one reducer.
+That keeps a group holding a large share of the rows from flooding one reducer. Spark
+does this for k up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by
+default); raise that setting for larger k.
 """
 
 from __future__ import annotations
