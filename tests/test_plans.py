@@ -48,3 +48,14 @@ def test_payload_parsed_once_under_window_filters(spark, small_dir):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(") == 1
         assert plan.count("jsonObjectKeys") == 1
+
+
+def test_spread_only_reshuffles_coarse_inputs(spark):
+    from shopflow.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert spread_out.count() == 1000
