@@ -36,7 +36,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cluster's cores) when its input splits are fewer, for example one unsplittable file.
 
     Large inputs already arrive in many splits and are returned unchanged, so no shuffle
-    is added where parallelism is already there.
+    is added where parallelism is already there. A small input stored in few files on a
+    large cluster is spread over every core; that costs task scheduling, not skew, and
+    ``min_partitions`` bounds it.
     """
     spark = df.sparkSession
     wanted = int(min_partitions or spark.sparkContext.defaultParallelism)
