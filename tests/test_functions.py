@@ -145,3 +145,11 @@ def test_non_numeric_literals_make_a_payload_undecodable(spark):
     rows = decode_orders(raw, with_decodable=True).orderBy("offset").collect()
     assert [(r.decodable, r.order_id) for r in rows[:2]] == [(False, None), (False, None)]
     assert rows[2].decodable and rows[2].order_id == "h"
+
+
+def test_feed_health_of_an_empty_feed_is_all_zeros(spark):
+    from shopflow.plans.orders import feed_health
+    empty = spark.createDataFrame([], KAFKA_RECORD_SCHEMA)
+    row = feed_health(empty).first().asDict()
+    assert row == {"records": 0, "undecodable": 0, "missing_event_time": 0,
+                   "missing_amount": 0, "repeated_values": 0}
