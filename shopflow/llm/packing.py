@@ -79,8 +79,8 @@ def _pieces(definition, capacity: int):
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = tokenizer.encode(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode([text or "" for text in batch["text"]]), strict=True):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     length = len(own) // 4

@@ -34,8 +34,9 @@ def _encoded(definition):
         for batch in batches:
             rows, doc_ids, coded, size = [], [], [], 0
             last = len(batch) - 1
-            for i, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"], strict=True)):
-                coded.append(tokenizer.encode(text or "") + end)
+            texts = tokenizer.encode([text or "" for text in batch["text"]])
+            for i, (doc_id, ids) in enumerate(zip(batch["doc_id"], texts, strict=True)):
+                coded.append(ids + end)
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 size += len(coded[-1]) // 4
                 if size >= RUN_IDS or i == last:

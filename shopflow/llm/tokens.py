@@ -22,11 +22,20 @@ SEPARABLE = {"type": "Sequence", "normalizers": [
     {"type": "Lowercase"}]}
 # Python splits at these four control characters, the tokenizer doesn't.
 NO_SPACE = re.compile("[\x1c-\x1f]")
-REMEMBERED = 400_000
+# A comma or full stop after a letter or digit is a token of its own; after other signs not.
+JOINED_SIGNS = re.compile(r"(?:[^\w\s]|_)[.,]")
+REMEMBERED = 1_000_000
+
+
+def _stretches(text: str) -> list[str]:
+    """Parts of a text that are tokenized independently; fewer differ without their commas."""
+    if not JOINED_SIGNS.search(text):
+        text = text.replace(", ", " , ").replace(". ", " . ").replace(".\n", " .\n")
+    return text.split()
 
 
 class TextTokenizer:
-    """``encode(text)`` gives the ids as unsigned 32-bit integers in bytes."""
+    """``encode(texts)`` gives each text's ids as unsigned 32-bit integers in bytes."""
 
     def __init__(self, definition: str) -> None:
         self.whole = Tokenizer.from_str(definition)
@@ -38,10 +47,9 @@ class TextTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        simple = [word for word in words if max(word) <= "\xff"]
-        other = [word for word in words if max(word) > "\xff"]
+        simple, other = [], []
+        for word in words:
+            (simple if word.isascii() or max(word) <= "\xff" else other).append(word)
         for tokenizer, own, given in ((self.plain, simple, [w.lower() for w in simple]),
                                       (self.whole, other, other)):
             if not own:
@@ -52,16 +60,19 @@ class TextTokenizer:
             for word, start, end in zip(own, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 self.known[word] = ids[start:end].tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if self.plain is None or NO_SPACE.search(text) or any(s in text for s in self.special):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        words = text.split()
-        new = set(words).difference(self.known)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [None if self.plain is None or NO_SPACE.search(text) or any(s in text for s in self.special)
+                 else _stretches(text) for text in texts]
+        wanted = set().union(*(own for own in words if own))
+        new = wanted.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = wanted
         if new:
             self._learn(list(new))
-            if not self.known.keys() >= set(words):  # the memory was emptied in between
-                self._learn([word for word in set(words) if word not in self.known])
-        return b"".join(map(self.known.__getitem__, words))
+        find = self.known.__getitem__
+        return [np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                if own is None else b"".join(map(find, own)) for text, own in zip(texts, words, strict=True)]
 
 
 @lru_cache(maxsize=2)

@@ -16,9 +16,9 @@ BLOCK = 1024
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
     """Bits of each unsigned 64-bit value; zero takes none."""
-    high = np.frexp((values >> np.uint64(32)).astype(np.float64))[1]
+    high = np.frexp((values >> np.uint64(32)).astype(np.float64))[1] if values.max(initial=0) >> 32 else 0
     low = np.frexp((values & np.uint64(0xFFFFFFFF)).astype(np.float64))[1]
-    return np.where(high > 0, high + 32, low).astype(np.uint8)
+    return np.where(np.greater(high, 0), high + 32, low).astype(np.uint8)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
