@@ -22,18 +22,9 @@ SEPARABLE = {"type": "Sequence", "normalizers": [
     {"type": "Lowercase"}]}
 # Python splits at these four control characters, the tokenizer doesn't.
 NO_SPACE = re.compile("[\x1c-\x1f]")
-# A comma or full stop after a letter or digit is a token of its own; after other signs not.
-JOINED_SIGNS = re.compile(r"(?:[^\w\s]|_)[.,]")
 REMEMBERED = 1_000_000
 
 
-def _stretches(text: str) -> list[str]:
-    """Parts of a text that are tokenized independently; fewer differ without their commas."""
-    if not JOINED_SIGNS.search(text):
-        text = text.replace(", ", " , ").replace(". ", " . ").replace(".\n", " .\n")
-    return text.split()
-
-
 class TextTokenizer:
     """``encode(texts)`` gives each text's ids as unsigned 32-bit integers in bytes."""
 
@@ -62,7 +53,7 @@ class TextTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [None if self.plain is None or NO_SPACE.search(text) or any(s in text for s in self.special)
-                 else _stretches(text) for text in texts]
+                 else text.split() for text in texts]
         wanted = set().union(*(own for own in words if own))
         new = wanted.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
