@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.staging import stage
 
-DOCS_PER_LABEL = 2000
+# Up to 1000, Spark cuts each label's rows down before it brings them together.
+DOCS_PER_LABEL = 1000
 MAX_FEATURES = 5000
 MIN_DOCS, MIN_DOC_SHARE = 3, 0.005
 MIN_LIFT = 20
