@@ -58,7 +58,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts = ngram_counts(text)
             if counts is not None:
                 totals[lang] = totals.get(lang, 0) + np.append(counts, 1)
-    yield pd.DataFrame({"lang": list(totals), "counts": list(totals.values())})
+    if totals:
+        yield pd.DataFrame({"lang": list(totals), "counts": list(totals.values())})
 
 
 def train(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
