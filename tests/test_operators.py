@@ -184,3 +184,17 @@ def test_sort_merge_lookup_splits_the_dominant_key(spark, sf_dir):
         final_plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in final_plan
     assert rows == facts.join(labels, "key").count()
+
+
+def test_money_sums_keep_small_amounts(spark):
+    from shopflow.operators.aggregates import money_sum
+    for amounts, total in (([1e-9, 4e-9], 5e-9), ([0.1, 0.2], 0.3), ([None], None), ([1e30, 1.5], 1e30), ([2.5, None], 2.5)):
+        df = spark.createDataFrame([(a,) for a in amounts], "amount double")
+        assert df.agg(money_sum(F.col("amount"))).first()[0] == total
+
+
+def test_salted_lookup_is_a_shuffled_join_on_the_salt(spark):
+    from shopflow.operators.joins import lookup_join
+    facts, labels = spark.range(10).withColumnRenamed("id", "key"), spark.range(3).withColumnRenamed("id", "key")
+    joined = lookup_join(facts, labels, ["key"], strategy="salted", salt_buckets=4)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().toString() and joined.count() == 3
