@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # Declared payload fields per feed. The event time is declared as text and parsed
 # separately, so that only the exact zoneless form is accepted.
@@ -44,9 +44,19 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object; false for NULL, empty or broken text."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+def parse_objects(text: Column, fields: str | StructType) -> Column:
+    """The JSON objects in ``text``, which ``single_object`` takes further.
+
+    Read as the items of an array, so that text after an object, a second object and an
+    array don't pass for one object. Single quotes and bare NaN are no JSON.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_struct(fields)), strict)
+
+
+def single_object(parsed: Column) -> Column:
+    """The object of ``parse_objects``; NULL for NULL, empty or broken text, or several."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -72,17 +82,13 @@ def decode_records(records: DataFrame, fields: str | StructType,
     """
     schema = _struct(fields)
     text = payload_text("value")
-    # The one-object check and the parse each run once per record: the check sits in its
-    # own projection, the parse fills one struct column, and the fields come out of a
-    # one-row generator. Spark pushes filters on the decoded fields (``event_time IS NOT
+    # Each record is parsed once: the parse sits in its own projection, and the fields come
+    # out of a one-row generator. Spark pushes filters on the decoded fields (``event_time IS NOT
     # NULL``, which every event-time window adds) down to the generator but not below it,
     # so they never re-run the parse.
     checked = records.select(*keep, F.col("timestamp").alias("broker_time"),
-                             is_json_object(text).alias("decodable"), text.alias("_text"))
-    parsed = checked.select(
-        *keep, "broker_time", "decodable",
-        F.when(F.col("decodable"), F.from_json(F.col("_text"), schema)).alias("_payload"),
-    )
+                             parse_objects(text, schema).alias("_parsed"))
+    parsed = checked.select(*keep, "broker_time", single_object(F.col("_parsed")).alias("_payload"))
     columns = []
     for field in schema.fields:
         value = F.col("_payload").getField(field.name)
@@ -90,7 +96,7 @@ def decode_records(records: DataFrame, fields: str | StructType,
             columns.append(parse_event_time(value).alias("event_time"))
         else:
             columns.append(value.alias(field.name))
-    extra = [F.col("decodable")] if with_decodable else []
+    extra = [F.col("_payload").isNotNull().alias("decodable")] if with_decodable else []
     row = F.struct(*columns, *extra)
     return parsed.select(*keep, "broker_time", F.inline(F.array(row)))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.payloads import (decode_orders, encode_order_message, is_json_object,
+from shopflow.functions.payloads import (decode_orders, encode_order_message, parse_objects, single_object,
                                          parse_event_time, payload_text)
 from shopflow.operators.aggregates import combine_money, money_exact, money_spill, money_sum
 from shopflow.operators.joins import lookup_join
@@ -168,11 +168,10 @@ def feed_health(records: DataFrame) -> DataFrame:
     # (partial aggregation collapses resent copies) and decode each distinct value once.
     per_value = records.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
     text = payload_text("value")
-    parsed = per_value.select(
-        "value", "n", is_json_object(text).alias("ok"),
-        F.from_json(text, "amount DOUBLE, timestamp STRING").alias("p"))
+    parsed = (per_value.select("value", "n", parse_objects(text, "amount DOUBLE, timestamp STRING").alias("p"))
+              .select("value", "n", single_object(F.col("p")).alias("p")))
     n = F.col("n")
-    ok = F.col("ok")
+    ok = F.col("p").isNotNull()
     zero = F.lit(0).cast("long")
     return parsed.agg(
         F.coalesce(F.sum(n), zero).alias("records"),

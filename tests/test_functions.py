@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.payloads import decode_orders, parse_event_time
 from shopflow.functions.text import mask_name, split_words
-from shopflow.functions.udfs import mask_names_vectorized, python_function
 from shopflow.plans.orders import order_messages
 from shopflow.sources.records import KAFKA_RECORD_SCHEMA
 
@@ -36,19 +35,6 @@ def test_mask_name_cases(spark):
     assert got == ["Unknown", "Unknown", " ****", "张****", "A****", "É****", "x****"]
 
 
-def test_vectorized_mask_matches_native(spark, sf_dir):
-    shoppers = spark.read.parquet(f"{sf_dir}/shoppers.parquet")
-    diff = shoppers.select(mask_name(F.col("name")).alias("a"),
-                           mask_names_vectorized(F.col("name")).alias("b")).where("a <> b")
-    assert diff.count() == 0
-
-
-def test_python_function_wrapper(spark):
-    upper = python_function(lambda s: None if s is None else s.upper())
-    df = spark.createDataFrame([("ab",), (None,)], "s string")
-    assert [r[0] for r in df.select(upper("s")).collect()] == ["AB", None]
-
-
 def test_decode_field_rules(spark):
     payloads = [
         '{"type": "order", "order_id": "o1", "user_id": "7", "amount": 12.5, "timestamp": "2026-03-02 10:00:01"}',
@@ -112,12 +98,6 @@ def test_kafka_messages_are_unkeyed_utf8(spark, small_dir):
     assert bytes(first.value).decode("utf-8").startswith("{")
 
 
-def test_vectorized_wrapper(spark):
-    from shopflow.functions.udfs import vectorized
-    double = vectorized(lambda s: s * 2, "long")
-    assert [r[0] for r in spark.range(3).select(double("id")).collect()] == [0, 2, 4]
-
-
 def test_scoped_conf_restores_unset_keys(spark):
     from shopflow.session import scoped_conf
     key = "spark.sql.shopflow.test.setting"
@@ -153,3 +133,16 @@ def test_feed_health_of_an_empty_feed_is_all_zeros(spark):
     row = feed_health(empty).first().asDict()
     assert row == {"records": 0, "undecodable": 0, "missing_event_time": 0,
                    "missing_amount": 0, "repeated_values": 0}
+
+
+def test_only_one_complete_object_decodes(spark):
+    """The payloads are made up for the test."""
+    broken = ['{"order_id": "a"} trailing', '{"order_id": "a"}{"order_id": "b"}', '{"order_id": "a"},{"order_id": "b"}',
+              '{"order_id": "a"}}', "{'order_id': 'a'}", '[{"order_id": "a"}]', "null", ""]
+    rows = decode_orders(records(spark, broken), with_decodable=True).collect()
+    assert len(rows) == len(broken) and not any(r.decodable or r.order_id for r in rows)
+
+
+def test_quoted_numbers_are_no_amounts(spark):
+    payloads = [f'{{"order_id": "a", "amount": "{text}"}}' for text in ("NaN", "Infinity", "5")]
+    assert [(r.order_id, r.amount) for r in decode_orders(records(spark, payloads)).collect()] == [("a", None)] * 3

@@ -47,7 +47,7 @@ def test_payload_parsed_once_under_window_filters(spark, small_dir):
                orders.vip_revenue_per_minute(spark, small_dir)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(") == 1
-        assert plan.count("jsonObjectKeys") == 1
+        assert "jsonObjectKeys" not in plan
 
 
 def test_spread_only_reshuffles_coarse_inputs(spark):
