@@ -63,7 +63,7 @@ def count_adults_per_city(shoppers: DataFrame, older_than: int = 18) -> DataFram
 
 
 def adults_per_city(spark: SparkSession, export_path: str, output: str | None = None,
-                    older_than: int = 18, sampling_ratio: float = 1.0) -> DataFrame:
+                    older_than: int = 18) -> DataFrame:
     """ETL: read the CSV export with inferred types, count adults per city and write the
     counts as a new version of the Parquet table ``output``, which replaces the earlier
     ones for readers (``read_newest_version``). Returns the counts as written.
@@ -71,7 +71,7 @@ def adults_per_city(spark: SparkSession, export_path: str, output: str | None =
     A missing or unreadable export raises. Without ``output`` a fresh folder under the
     work root is used.
     """
-    shoppers = read_csv_inferred(spark, export_path, sampling_ratio)
+    shoppers = read_csv_inferred(spark, export_path, text_columns=("city",))
     output = output or fresh_dir(spark, "adults_per_city")
     version = write_new_version(count_adults_per_city(shoppers, older_than), output)
     return read_version(spark, output, version)

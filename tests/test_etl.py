@@ -11,7 +11,7 @@ from shopflow.plans import shoppers
 from shopflow.session import fresh_dir
 from shopflow.sinks.files import read_newest_version
 from shopflow.sources.csv import write_csv
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import SHOPPERS_SCHEMA, read_table
 
 
 def export(spark, base_dir):
@@ -87,3 +87,9 @@ def test_launcher_command_line(small_dir):
                          capture_output=True, text=True, timeout=300, cwd=root)
     assert ran.returncode == 0, ran.stderr[-2000:]
     assert "total" in ran.stdout and "error" in ran.stdout
+
+
+def test_city_codes_stay_text(spark):
+    path = fresh_dir(spark, "t-codes")
+    write_csv(spark.createDataFrame([(1, "a", 30, "007", 50.0)], SHOPPERS_SCHEMA), path)
+    assert [tuple(r) for r in shoppers.adults_per_city(spark, path).collect()] == [("007", 1)]
