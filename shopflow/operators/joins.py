@@ -123,5 +123,5 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if strategy == "salted":
         salted_fact = fact.withColumn(_SALT, F.floor(F.rand(seed=7) * salt_buckets).cast("int"))
         salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        return salted_fact.join(salted_lookup, keys + [_SALT], how).drop(_SALT)
+        return salted_fact.join(salted_lookup.hint("merge"), keys + [_SALT], how).drop(_SALT)
     return fact.join(lookup, keys, how)

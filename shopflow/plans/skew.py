@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.joins import lookup_join
 from shopflow.sources.tables import SKEW_FACTS_SCHEMA, SKEW_LABELS_SCHEMA, read_table
 
-log = logging.getLogger(__name__)
-
 SKEWED_LOOKUP_SQL = """
 SELECT f.key, f.value, l.label FROM skew_facts f JOIN skew_labels l ON f.key = l.key
 """
@@ -36,14 +32,13 @@ def label_facts(facts: DataFrame, labels: DataFrame, strategy: str = "broadcast"
 
 
 def skewed_lookup(spark: SparkSession, base_dir: str, strategy: str = "broadcast",
-                  report_count: bool = True) -> DataFrame:
+                  observation: Observation | str = "skewed_lookup") -> DataFrame:
     """Facts with their labels. Every strategy gives the same rows; ``broadcast`` measures
-    the labels first and falls back to a shuffled join when they are too large. With
-    ``report_count`` the joined row count is computed and logged."""
+    the labels first and falls back to a shuffled join when they are too large. The
+    joined row count is reported as ``rows`` of ``observation`` (by name, to the session's
+    listeners) when the result is computed, at no extra run."""
     joined = label_facts(read_facts(spark, base_dir), read_labels(spark, base_dir), strategy)
-    if report_count:
-        log.info("skewed_lookup (%s) joined rows: %s", strategy, joined.count())
-    return joined
+    return joined.observe(observation, F.count(F.lit(1)).alias("rows"))
 
 
 def key_totals(facts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def test_attributed_clicks_never_exceed_clicks(spark, sf_dir):
 
 def test_key_totals_add_up_to_the_lookup(spark, sf_dir):
     totals = skew.skewed_key_totals(spark, sf_dir)
-    joined = skew.skewed_lookup(spark, sf_dir, report_count=False)
+    joined = skew.skewed_lookup(spark, sf_dir)
     assert totals.agg(F.sum("row_count")).first()[0] == joined.count()
 
 
