@@ -32,14 +32,15 @@ ARCHIVE_TABLES = {ORDER_TOPIC: "order_feed", AD_VIEW_TOPIC: "ad_view_feed",
                   AD_CLICK_TOPIC: "ad_click_feed"}
 
 
-def read_archived_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+def read_archived_topic(spark: SparkSession, base_dir: str, topic: str,
+                        min_partitions: int | None = None) -> DataFrame:
     """Read the archived records of ``topic`` as a bounded table.
 
-    Decoding JSON is the costly step of every feed job, so a feed stored in too few
-    splits to occupy every core is spread first (see ``spread``).
+    Records stay in the splits they are stored in. Where those are too few for the costly
+    decoding, ``min_partitions`` spreads them first, at the price of a shuffle.
     """
     records = spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(table_path(base_dir, ARCHIVE_TABLES[topic]))
-    return spread(records)
+    return spread(records, min_partitions) if min_partitions else records
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str,
