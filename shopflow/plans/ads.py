@@ -131,16 +131,3 @@ def ad_click_through(spark: SparkSession, base_dir: str, within_minutes: int = 1
     views = decode_views(read_archived_topic(spark, base_dir, AD_VIEW_TOPIC))
     clicks = decode_clicks(read_archived_topic(spark, base_dir, AD_CLICK_TOPIC))
     return click_through(views, clicks, within_minutes)
-
-
-def attribution_pairs(views: DataFrame, clicks: DataFrame, within_minutes: int = 1) -> DataFrame:
-    """Every view/click pair of the same ad with view_time <= click_time <= view_time +
-    ``within_minutes`` (batch form of the streaming interval join)."""
-    v = views.where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "ad_id", F.col("event_time").alias("view_time"))
-    c = clicks.where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        F.col("ad_id").alias("click_ad_id"), F.col("event_time").alias("click_time"))
-    condition = ((F.col("ad_id") == F.col("click_ad_id"))
-                 & (F.col("click_time") >= F.col("view_time"))
-                 & (F.col("click_time") <= F.col("view_time") + F.expr(f"INTERVAL {int(within_minutes)} MINUTES")))
-    return v.join(c, condition, "inner").select("ad_id", "view_time", "click_time")

@@ -15,10 +15,23 @@ from shopflow.streaming.feeds import DEFAULT_SLICES, drive, topic_feeds
 from shopflow.streaming.runner import start_query
 
 PAIR_SCHEMA = "ad_id STRING, view_time TIMESTAMP, click_time TIMESTAMP"
+# Partitions over which the join state of one hot ad is spread.
+SALT_BUCKETS = 32
+# An ad is hot from this share of all views on, so there are at most 100 such ads.
+HOT_SHARE = 0.01
+
+
+def frequent_ads(view_records: DataFrame, share: float = HOT_SHARE) -> list[str]:
+    """The ads that draw at least ``share`` of the archived views, at most 1 / ``share``."""
+    counts = decode_views(view_records).where("ad_id IS NOT NULL").groupBy("ad_id").count()
+    total = counts.agg(F.sum("count").alias("total"))
+    hot = counts.join(F.broadcast(total), F.col("count") >= F.col("total") * share)
+    return sorted(row.ad_id for row in hot.select("ad_id").collect())
 
 
 def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: str = "1 minute",
-                   delay: str = "1 minute", salt_buckets: int = 4) -> DataFrame:
+                   delay: str = "1 minute", hot_ads: Sequence[str] = (),
+                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Pairs of a view and a click of the same ad with
     view_time <= click_time <= view_time + ``within`` (both bounds inclusive).
 
@@ -26,20 +39,24 @@ def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: st
     Spark evicts views once no later click can reach them and clicks once no later view
     can, so state stays bounded by the watermark and the interval.
 
-    Join state is keyed by ad, and a few ads draw most views. Each view therefore gets
-    one of ``salt_buckets`` salts at random and each click is copied to every salt: a
-    pair still meets exactly once (under the view's salt), while a hot ad's state and
-    work spread over ``salt_buckets`` partitions.
+    Join state is keyed by ad, and a few ads draw most views. Each view of one of the
+    ``hot_ads`` therefore gets one of ``salt_buckets`` salts at random, and each click on
+    it is copied to every salt: a pair still meets exactly once (under the view's salt),
+    while the ad's state and work spread over ``salt_buckets`` partitions. Other ads have
+    one salt. Both settings must stay the same for the life of a checkpoint, or clicks
+    miss views kept under salts of before.
     """
+    hot = F.col("ad_id").isin(list(hot_ads))
     views = (decode_views(view_records)
              .where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
              .select("ad_id", F.col("event_time").alias("view_time"),
-                     F.floor(F.rand() * salt_buckets).cast("int").alias("view_salt"))
+                     F.when(hot, F.floor(F.rand() * salt_buckets).cast("int")).otherwise(0).alias("view_salt"))
              .withWatermark("view_time", delay))
     clicks = (decode_clicks(click_records)
               .where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
               .select(F.col("ad_id").alias("click_ad_id"), F.col("event_time").alias("click_time"),
-                      F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("click_salt"))
+                      F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                                .otherwise(F.array(F.lit(0)))).alias("click_salt"))
               .withWatermark("click_time", delay))
     condition = ((F.col("ad_id") == F.col("click_ad_id"))
                  & (F.col("view_salt") == F.col("click_salt"))
@@ -51,9 +68,10 @@ def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: st
 def start_attribution(view_records: DataFrame, click_records: DataFrame, output: str,
                       checkpoint: str, trigger: dict, within: str = "1 minute",
                       delay: str = "1 minute", state_partitions: int | None = None,
-                      state_store: str | None = None, salt_buckets: int = 4) -> StreamingQuery:
+                      state_store: str | None = None, hot_ads: Sequence[str] = (),
+                      salt_buckets: int = SALT_BUCKETS) -> StreamingQuery:
     """Append each pair once to a Parquet folder."""
-    pairs = interval_pairs(view_records, click_records, within, delay, salt_buckets)
+    pairs = interval_pairs(view_records, click_records, within, delay, hot_ads, salt_buckets)
     writer = (pairs.writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     return start_query(writer, view_records.sparkSession, state_partitions, state_store)
@@ -66,18 +84,25 @@ def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
                           trigger_interval: str = "10 seconds",
                           state_partitions: int | None = None,
                           timeout_seconds: float | None = None,
-                          state_store: str | None = None, salt_buckets: int = 4,
+                          state_store: str | None = None, hot_ads: Sequence[str] | None = None,
+                          salt_buckets: int = SALT_BUCKETS,
                           max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Every view paired with every click of the same ad within a minute after it, from
-    the ad_views and ad_clicks streams. Returns the pairs appended so far."""
+    the ad_views and ad_clicks streams. Returns the pairs appended so far.
+
+    ``hot_ads`` names the ads whose state is spread over many partitions. Without it, a
+    replay takes those that are frequent in the archive, and a live run takes none.
+    """
     output = output or fresh_dir(spark, "ad_attribution")
     checkpoint = checkpoint or fresh_dir(spark, "ad_attribution-checkpoint")
     feeds = topic_feeds(spark, base_dir, [AD_VIEW_TOPIC, AD_CLICK_TOPIC], bootstrap_servers, slices,
                         "ad_attribution", max_offsets_per_trigger=max_offsets_per_trigger)
+    if hot_ads is None:
+        hot_ads = frequent_ads(feeds.replays[0].data) if feeds.replays else ()
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_attribution(streams[0], streams[1], output, checkpoint, trigger, within, delay,
-                                 state_partitions, state_store, salt_buckets)
+                                 state_partitions, state_store, hot_ads, salt_buckets)
 
     drive(feeds, start, trigger_interval, timeout_seconds)
     return spark.read.schema(PAIR_SCHEMA).parquet(output)

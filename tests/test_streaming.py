@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.plans import orders as order_jobs
 from shopflow.plans import ticks as tick_jobs
 from shopflow.plans import words as word_jobs
-from shopflow.plans.ads import attribution_pairs, decode_clicks, decode_views
+from shopflow.plans.ads import decode_clicks, decode_views
 from shopflow.session import fresh_dir
 from shopflow.sinks.batches import BatchFolderWriter, ChangeLogWriter, read_delivered, read_latest
 from shopflow.sources.records import AD_CLICK_TOPIC, AD_VIEW_TOPIC, KAFKA_RECORD_SCHEMA, read_archived_topic
@@ -45,9 +45,27 @@ def rows_of(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def attribution_pairs(views: DataFrame, clicks: DataFrame, within_minutes: int = 1) -> DataFrame:
+    """Every view/click pair of the same ad with view_time <= click_time <= view_time +
+    ``within_minutes`` (batch form of the streaming interval join)."""
+    v = views.where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "ad_id", F.col("event_time").alias("view_time"))
+    c = clicks.where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        F.col("ad_id").alias("click_ad_id"), F.col("event_time").alias("click_time"))
+    condition = ((F.col("ad_id") == F.col("click_ad_id"))
+                 & (F.col("click_time") >= F.col("view_time"))
+                 & (F.col("click_time") <= F.col("view_time") + F.expr(f"INTERVAL {int(within_minutes)} MINUTES")))
+    return v.join(c, condition, "inner").select("ad_id", "view_time", "click_time")
+
+
+def hourly_cuts(slices):
+    """Slice ends that put each batch of ``feed`` in a slice of its own."""
+    return [int((T0 + dt.timedelta(hours=b, minutes=30)).timestamp() * 1e6) for b in range(slices - 1)]
+
+
 def run_revenue(spark, records, mode, slices):
     output, checkpoint = fresh_dir(spark, "t-rev"), fresh_dir(spark, "t-rev-ck")
-    replay = Replay(records, fresh_dir(spark, "t-rev-in"), slices, order_col="timestamp")
+    replay = Replay(records, fresh_dir(spark, "t-rev-in"), slices, order_col="timestamp", cuts=hourly_cuts(slices))
     run_replayed(lambda s: order_streams.start_city_revenue(
         s[0], output, checkpoint, {"availableNow": True}, mode), [replay])
     if mode == "update":
@@ -147,6 +165,8 @@ def test_attribution_in_one_batch_gives_every_pair_once(spark, odd_dir):
     """With one micro-batch nothing is late, so the salted join must return the full
     pair set exactly, repeated records forming separate pairs."""
     streamed = ad_streams.stream_ad_attribution(spark, odd_dir, slices=1, salt_buckets=3)
+    # Every ad of the small table draws a hundredth of the views or more, so pairs are salted.
+    assert ad_streams.frequent_ads(read_archived_topic(spark, odd_dir, AD_VIEW_TOPIC))
     views = decode_views(read_archived_topic(spark, odd_dir, AD_VIEW_TOPIC))
     clicks = decode_clicks(read_archived_topic(spark, odd_dir, AD_CLICK_TOPIC))
     pairs = attribution_pairs(views, clicks)
@@ -154,6 +174,47 @@ def test_attribution_in_one_batch_gives_every_pair_once(spark, odd_dir):
     assert streamed.exceptAll(pairs).count() == 0 and pairs.exceptAll(streamed).count() == 0
 
 
+def test_attribution_over_slices_finds_every_pair_in_time(spark):
+    """Events that arrive in order, one every 5 seconds, are never late: three slices give
+    the same pairs as one batch, for a hot ad on many salts and for the others."""
+    def events(kind, ads, shift):
+        return [[{"type": kind, "ad_id": ads[i % len(ads)],
+                  "timestamp": str(dt.datetime(2026, 3, 2, 10) + dt.timedelta(seconds=5 * i + shift))}
+                 for i in range(b * 12, b * 12 + 12)] for b in range(3)]
+
+    views = feed(spark, events("ad_view", ["hot", "hot", "hot", "cold"], 0), AD_VIEW_TOPIC)
+    clicks = feed(spark, events("ad_click", ["cold", "hot"], 2), AD_CLICK_TOPIC)
+    assert ad_streams.frequent_ads(views, 0.5) == ["hot"]
+    output, checkpoint = fresh_dir(spark, "t-ads3"), fresh_dir(spark, "t-ads3-ck")
+    replays = [Replay(records, fresh_dir(spark, "t-ads3-in"), 3, "timestamp", hourly_cuts(3))
+               for records in (views, clicks)]
+    run_replayed(lambda s: ad_streams.start_attribution(
+        s[0], s[1], output, checkpoint, {"availableNow": True}, hot_ads=["hot"], salt_buckets=7), replays)
+    streamed = spark.read.parquet(output)
+    pairs = attribution_pairs(decode_views(views), decode_clicks(clicks))
+    assert pairs.select("ad_id").distinct().count() == 2
+    assert streamed.exceptAll(pairs).count() == 0 and pairs.exceptAll(streamed).count() == 0
+
+
+def test_replay_slices_hold_similar_shares_and_each_row_once(spark):
+    """One stray value far from the rest doesn't empty the other slices."""
+    data = spark.createDataFrame([(i,) for i in [*range(100), 10**15, None]], "n bigint")
+    replay = Replay(data, fresh_dir(spark, "t-slices"), 4, "n")
+    sizes = []
+    for i in range(4):
+        replay.push(i)
+        sizes.append(spark.read.parquet(replay.folder).count() - sum(sizes))
+    assert sum(sizes) == 102 and min(sizes) >= 24
+    assert spark.read.parquet(replay.folder).exceptAll(data).count() == 0
+
+
+def test_replay_of_an_empty_table(spark):
+    replay = Replay(spark.createDataFrame([], "n bigint"), fresh_dir(spark, "t-none"), 3, "n")
+    for i in range(3):
+        replay.push(i)
+    assert spark.read.schema("n bigint").parquet(replay.folder).count() == 0
+
+
 def test_archive_survives_restarts_without_gaps_or_repeats(spark, odd_dir):
     output, checkpoint = fresh_dir(spark, "t-arch"), fresh_dir(spark, "t-arch-ck")
     records = read_archived_topic(spark, odd_dir, "order_events")
@@ -182,7 +243,8 @@ def test_archive_reports_ingest_health(spark, small_dir):
 
 def test_batch_writer_replaces_a_repeated_batch(spark):
     path = fresh_dir(spark, "t-deliver")
-    writer = BatchFolderWriter(path)
+    counts = []
+    writer = BatchFolderWriter(path, lambda batch_id, rows: counts.append((batch_id, rows)))
     batch = spark.range(5).select(F.current_timestamp().alias("timestamp"), F.col("id").alias("value"),
                                   (F.col("id") * 2).alias("doubled_value"))
     writer(batch, 0)
@@ -191,7 +253,7 @@ def test_batch_writer_replaces_a_repeated_batch(spark):
     writer(batch.limit(0), 2)
     delivered = read_delivered(spark, path, tick_streams.DOUBLED_SCHEMA)
     assert sorted(r.value for r in delivered.collect()) == [0, 1, 2, 3, 3, 4, 4]
-    assert writer.counts == {0: 5, 1: 2, 2: 0}
+    assert counts == [(0, 5), (0, 5), (1, 2), (2, 0)]
 
 
 def test_change_log_keeps_newest_row(spark):
