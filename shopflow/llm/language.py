@@ -12,10 +12,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.hashing import mix
+from shopflow.llm.sampling import first_per_label
 
 DOCS_PER_LANGUAGE = 500
 SIZES = (1, 2, 3)
@@ -68,10 +69,9 @@ def train(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> t
     Returns the languages in order and, for each, the log-probabilities of the buckets and,
     last, of the language itself.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    chosen = (labelled.select("doc_id", "lang").withColumn("nth", F.row_number().over(order))
-              .where(F.col("nth") <= docs_per_language).select("doc_id").distinct())
+    chosen = first_per_label(labelled.select("doc_id", "lang"), "lang", [F.xxhash64("doc_id"), F.col("doc_id")],
+                             docs_per_language).select("doc_id").distinct()
     counted = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
                .mapInPandas(_counted, "lang string, counts array<long>")
                .select("lang", F.posexplode("counts").alias("bucket", "n"))

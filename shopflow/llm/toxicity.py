@@ -19,9 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.sampling import first_per_label
 from shopflow.llm.staging import stage
 
 # Up to 1000, Spark cuts each label's rows down before it brings them together.
@@ -89,9 +90,9 @@ def train(documents: DataFrame, labels: DataFrame, docs_per_label: int = DOCS_PE
     Takes at most ``docs_per_label`` toxic and as many clean documents, chosen by a hash of
     their ids. None if either kind is missing.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    chosen = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_label).drop("nth"))
+    labelled = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
+                .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    chosen = first_per_label(labelled, "toxic", [F.xxhash64("doc_id")], docs_per_label)
     words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), "")
     sample = stage(documents.where("text IS NOT NULL").select("doc_id", "text")
                    .join(F.broadcast(chosen), "doc_id").withColumn("words", words)
