@@ -12,8 +12,9 @@ GROUPS = 64
 def first_per_label(rows: DataFrame, label: str, order: list[Column], most: int) -> DataFrame:
     """At most ``most`` rows of each ``label``, the first ones in ``order``.
 
-    Every task keeps that many rows of a label, then every group of tasks, then the label,
-    so what one task reads doesn't grow with the number of a label's rows.
+    Every task keeps that many rows of a label, then every group of tasks, then the label.
+    The last task of a label so reads at most ``GROUPS`` times ``most`` rows, and that of a
+    group ``most`` rows for each of its tasks.
     """
     rows = rows.withColumn("_group", F.spark_partition_id() % GROUPS)
     for keys in ([label, "_group"], [label]):
