@@ -9,7 +9,6 @@ same ids.
 from __future__ import annotations
 
 import json
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,50 +19,84 @@ from tokenizers import Tokenizer
 SEPARABLE = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "},
     {"type": "Lowercase"}]}
+# The split that keeps letters together, and punctuation after them apart.
+SPLIT = {"type": "Split", "pattern": {
+    "Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True}
+PUNCTUATION = ".,!?;:"
 # Python splits at these four control characters, the tokenizer doesn't.
-NO_SPACE = re.compile("[\x1c-\x1f]")
+NO_SPACE = "\x1c\x1d\x1e\x1f"
 REMEMBERED = 1_000_000
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class TextTokenizer:
     """``encode(texts)`` gives each text's ids as unsigned 32-bit integers in bytes."""
 
     def __init__(self, definition: str) -> None:
         self.whole = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        self.special = [token["content"] for token in parts["added_tokens"]]
-        self.plain = None
-        if parts["normalizer"] == SEPARABLE and "Removed" in json.dumps(parts["pre_tokenizer"]):
-            self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+        self.apart = [*NO_SPACE, *(token["content"] for token in parts["added_tokens"])]
+        steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.separable = parts["normalizer"] == SEPARABLE and steps[:1] == [SPLIT]
+        if self.separable:
+            self.lower = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+            unsplit = {"type": "Sequence", "pretokenizers": steps[1:]}
+            self.letters = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": unsplit}))
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        simple, other = [], []
+    def _remember(self, tokenizer: Tokenizer, words: list[str], given: list[str]) -> None:
+        if not words:
+            return
+        encoding = tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
+        ids, start = np.array(encoding.ids, dtype="<u4").tobytes(), 0
+        ends = np.searchsorted(np.array(encoding.word_ids, dtype=np.int64), np.arange(1, len(words) + 1)) * 4
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.known[word] = ids[start:end]
+            start = end
+
+    def _learn(self, words: set[str]) -> None:
+        letters, latin, other, ended = set(), set(), [], []
         for word in words:
-            (simple if word.isascii() or max(word) <= "\xff" else other).append(word)
-        for tokenizer, own, given in ((self.plain, simple, [w.lower() for w in simple]),
-                                      (self.whole, other, other)):
-            if not own:
-                continue
-            encoding = tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype="<u4")
-            ends = np.searchsorted(np.array(encoding.word_ids, dtype=np.int64), np.arange(len(own) + 1))
-            for word, start, end in zip(own, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                self.known[word] = ids[start:end].tobytes()
+            stem = word.rstrip(PUNCTUATION)
+            if not _is_latin(word):
+                other.append(word)
+            elif not stem.isalpha():
+                latin.add(word)
+            else:
+                letters.add(stem)
+                if stem != word:
+                    ended.append((word, stem, word[len(stem):]))
+                    latin.add(word[len(stem):])
+        for tokenizer, own in ((self.letters, letters), (self.lower, latin)):
+            own = [word for word in own if word not in self.known]
+            self._remember(tokenizer, own, [word.lower() for word in own])
+        self._remember(self.whole, other, other)
+        for word, stem, end in ended:
+            self.known[word] = self.known[stem] + self.known[end]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The stretches of a text; None if it must be encoded as a whole."""
+        if not self.separable or any(part in text for part in self.apart):
+            return None
+        return (text.lower() if _is_latin(text) else text).split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if self.plain is None or NO_SPACE.search(text) or any(s in text for s in self.special)
-                 else text.split() for text in texts]
-        wanted = set().union(*(own for own in words if own))
-        new = wanted.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = wanted
-        if new:
-            self._learn(list(new))
-        find = self.known.__getitem__
-        return [np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-                if own is None else b"".join(map(find, own)) for text, own in zip(texts, words, strict=True)]
+        words = [self._words(text) for text in texts]
+        found = [list(map(self.known.get, own or ())) for own in words]
+        self._learn({word for own, ids in zip(words, found, strict=True) if own
+                     for word, known in zip(own, ids, strict=True) if known is None})
+        return [np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() if own is None
+                else b"".join([self.known[word] if known is None else known for word, known in zip(own, ids, strict=True)])
+                for text, own, ids in zip(texts, words, found, strict=True)]
 
 
 @lru_cache(maxsize=2)
