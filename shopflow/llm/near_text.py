@@ -99,15 +99,6 @@ def _similarities(words: int):
     return run
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(a, b, shared, either) for pairs (a, b) of documents, by their whole texts."""
-    return stage(pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
-                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
-                 .select("a", "b", "a_text", "b_text")
-                 .mapInPandas(_similarities(words), "a long, b long, shared long, either long"),
-                 "similarities")
-
-
 def _spanning_links(words: int, percent: int):
     """Compare all documents of two blocks with each other and return links that connect
     whatever is connected there."""
