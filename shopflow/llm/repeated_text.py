@@ -193,10 +193,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
     runs = stage(by_sorting.unionByName(by_counting).where(F.size("runs") > 0), "runs")
 
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("n_starts") + length - 1).alias("end")))
-    # One table of what to remove, so that a stretch with many places meets one join alone.
-    marked = (distinct.where("copies > 1").select("stretch", F.lit(True).alias("copied"), F.lit(None).cast(runs_type).alias("runs"))
-              .unionByName(runs.withColumn("copied", F.lit(False)))
-              .groupBy("stretch").agg(F.max("copied").alias("copied"), F.max("runs").alias("runs")))
+    # One written table of what to remove: a stretch with many places meets one join alone,
+    # with no grouping in its stage, and Spark can split it there.
+    copied = distinct.where("copies > 1").select("stretch", F.lit(True).alias("copied"), F.lit(None).cast(runs_type).alias("runs"))
+    marked = stage(copied.unionByName(runs.withColumn("copied", F.lit(False))).groupBy("stretch")
+                   .agg(F.max("copied").alias("copied"), F.max("runs").alias("runs")), "marked-stretches")
     per_doc = (found.join(marked, "stretch").withColumn("runs", F.when(F.col("copied"), whole).otherwise(F.col("runs")))
                .select("doc", F.transform("runs", lambda run: F.struct(
                    (run["start"] + F.col("first")).alias("start"), (run["end"] + F.col("first")).alias("end"))).alias("runs"))
