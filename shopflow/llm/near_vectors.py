@@ -3,7 +3,8 @@
 Each pass draws its own random hyperplanes and sorts the vectors of a label by the sides on
 which they lie, bit by bit. Similar vectors mostly lie on the same sides, so they come
 close to each other in some pass; each vector is compared with the ``NEIGHBOURS`` before it.
-Confirmed pairs of all passes are united into groups. How many links a vector has is then
+Confirmed pairs of all passes are united into groups. The denser a label, the more passes a
+pair needs, so each label gets further passes until ``PASSES`` in a row unite nothing. How many links a vector has is then
 counted within its group, in blocks of bounded size, as a dense group has more links than
 any window holds. Equal vectors are compared once.
 """
@@ -32,15 +33,15 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sorting_keys(passes: int):
+def _sorting_keys(turns: range):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, own in batch.groupby(batch["vector"].map(len)):
                 units = _units(own["vector"])
-                keys = np.empty((len(own), passes), dtype=np.int64)
-                for turn in range(passes):
+                keys = np.empty((len(own), len(turns)), dtype=np.int64)
+                for place, turn in enumerate(turns):
                     planes = np.random.default_rng((turn, size)).standard_normal((size, BITS))
-                    keys[:, turn] = (units @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))
+                    keys[:, place] = (units @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))
                 yield own.assign(size=size, keys=list(keys))
     return run
 
@@ -54,17 +55,43 @@ def _neighbours(min_cosine: float):
             before = rows.tail(NEIGHBOURS)
             for _, own in rows.groupby(["turn", "label", "size"]):
                 units, ids, links = _units(own["vector"]), own["node"].to_numpy(), []
-                label = np.arange(len(own))
+                label = pd.factorize(own["component"])[0]
                 for shift in range(1, min(NEIGHBOURS, len(own) - 1) + 1):
                     near = np.flatnonzero(np.einsum("ij,ij->i", units[shift:], units[:-shift]) >= min_cosine)
                     for i in near[label[near] != label[near + shift]]:
                         if label[i] != label[i + shift]:  # links that connect are enough here
                             label[label == label[i]] = label[i + shift]
                             links.append((ids[i], ids[i + shift]))
-                yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+                yield pd.DataFrame(links, columns=["a", "b"], dtype="int64").assign(label=own["label"].iloc[0])
     return run
 
 
+def _uniting_links(rows: DataFrame, min_cosine: float, turns: range) -> DataFrame:
+    """Links (a, b, label) that the passes ``turns`` find between different components of
+    ``rows`` (node, label, vector, component)."""
+    keyed = rows.mapInPandas(_sorting_keys(turns), "node long, label long, vector array<double>, component long, "
+                             "size int, keys array<long>")
+    order = ["turn", "label", "size", "key", "node"]
+    return (keyed.select("node", "label", "vector", "component", "size", F.posexplode("keys").alias("turn", "key"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInPandas(_neighbours(min_cosine), "a long, b long, label long"))
+
+
+def _groups(classes: DataFrame, min_cosine: float, passes: int) -> DataFrame:
+    """The component of each node of ``classes`` (node, label, vector) that has a link."""
+    classes = classes.select("node", F.xxhash64("label").alias("label"), "vector")
+    groups = classes.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
+    rows, first = classes.withColumn("component", F.col("node")), 0
+    while True:
+        found = stage(_uniting_links(rows, min_cosine, range(first, first + passes)), "vector-links")
+        if found.isEmpty():
+            return groups
+        groups = stage(connected_components(found.select("a", "b").unionByName(groups.toDF("a", "b"))), "vector-groups")
+        rows = (classes.join(found.select("label").distinct(), "label", "left_semi").join(groups, "node", "left")
+                .select("node", "label", "vector", F.coalesce("component", "node").alias("component")))
+        first += passes
+
+
 def _counted(min_cosine: float):
     """Count the links between two blocks of a group, or within one."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -86,7 +113,8 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.98, passes: int =
     Returns per row: vec_id, n_links (other rows linked with it), component_id (the smallest
     vec_id reachable over links, itself included) and kept (it is that row). Vectors that
     are null, empty or zero, or hold null or non-finite values, and rows without a label or
-    vec_id are linked with nothing; so are vectors of different lengths.
+    vec_id are linked with nothing; so are vectors of different lengths. A label is done
+    when ``passes`` passes in a row unite none of its vectors.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.coalesce(
@@ -95,14 +123,7 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.98, passes: int =
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", F.when(usable, vector).alias("vector"))
     classes = stage(rows.where("vector IS NOT NULL").groupBy("label", "vector")
                     .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    of_label = F.xxhash64("label").alias("label")
-    turns = (classes.select("node", of_label, "vector")
-             .mapInPandas(_sorting_keys(passes), "node long, label long, vector array<double>, size int, keys array<long>")
-             .select("node", "label", "vector", "size", F.posexplode("keys").alias("turn", "key")))
-    order = ["turn", "label", "size", "key", "node"]
-    found = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        _neighbours(min_cosine), "a long, b long")
-    groups = stage(connected_components(found), "vector-groups")
+    groups = _groups(classes, min_cosine, passes)
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     own, other = F.col("own"), F.col("other")
