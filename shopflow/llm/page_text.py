@@ -4,11 +4,16 @@ A page is read as flat blocks of text, split at every tag that starts a new line
 described by its words, the share of them inside links, the same two figures of the blocks
 before and after it, and what encloses it. A decision tree, trained on the small table
 below, tells article text from the rest.
+
+Forms and elements named like furniture may also enclose the article itself, as pages in one
+form or in a ``content-sidebar-wrap`` do. Such wrappers are found by what they hold, and the
+page is read again as if they weren't there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -25,6 +30,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("script style noscript template head title iframe object svg select textarea button "
                    "canvas audio video".split())
+HEAD_TAGS = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog header".split())
 ARTICLE_TAGS = frozenset("article main".split())
@@ -62,15 +68,19 @@ class Block(NamedTuple):
     enclosed: int
     words: int
     links: float
+    wrapper: int  # the number of the outermost form or named furniture around it, or 0
 
 
 class BlockReader(HTMLParser):
-    """Collects a page's flat text blocks in ``blocks``."""
+    """Collects a page's flat text blocks in ``blocks``; the elements numbered ``ignored``
+    count as no furniture."""
 
-    def __init__(self) -> None:
+    def __init__(self, ignored: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, what it encloses in, hidden
+        self.open: list[tuple[str, int, bool, int]] = []  # tag, what it encloses in, hidden, wrapper
+        self.ignored, self.started = ignored, 0
+        self.held: dict[int, set[str]] = {}  # the tags of main parts inside each wrapper
         self.parts: list[str] = []
         self.linked, self.in_links = 0, 0
 
@@ -80,25 +90,36 @@ class BlockReader(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            self.blocks.append(Block(" ".join(words), self._enclosed(), len(words), min(1.0, self.linked / len(words))))
+            self.blocks.append(Block(" ".join(words), self._enclosed(), len(words), min(1.0, self.linked / len(words)),
+                                     self.open[-1][3] if self.open else 0))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.handle_endtag("head")  # its end tag may be left out
         if tag not in INLINE:
             self.end_block()
         if tag in VOID:
             return
+        self.started += 1
+        wrapper = self.open[-1][3] if self.open else 0
+        if wrapper and tag in ("main", "article", "h1"):
+            self.held.setdefault(wrapper, set()).add(tag)
         enclosed, hidden = self._enclosed(), tag in HIDDEN or bool(self.open and self.open[-1][2])
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        if tag in FURNITURE_TAGS and not (tag == "header" and enclosed == ARTICLE) or (
+        if self.started in self.ignored:
+            pass
+        elif tag in FURNITURE_TAGS and not (tag == "header" and enclosed == ARTICLE) or (
                 tag not in ("html", "body", "article", "main") and FURNITURE_NAMES.search(names)):
+            if enclosed != FURNITURE and (tag == "form" or tag not in FURNITURE_TAGS):
+                wrapper = self.started
             enclosed = FURNITURE
         elif enclosed == OTHER and (tag in ARTICLE_TAGS or ARTICLE_NAMES.search(names)):
             enclosed = ARTICLE
         if tag in INLINE and enclosed != self._enclosed():
             self.end_block()
         self.in_links += tag == "a"
-        self.open.append((tag, enclosed, hidden))
+        self.open.append((tag, enclosed, hidden, wrapper))
 
     def handle_endtag(self, tag: str) -> None:
         place = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -111,27 +132,21 @@ class BlockReader(HTMLParser):
             self.end_block()
             closed = self.open[place:]
             del self.open[place:]
-        elif any(name not in INLINE for name, _, _ in self.open[place:]):
+        elif any(name not in INLINE for name, *_ in self.open[place:]):
             return  # a line's tag doesn't close the blocks that began inside it
         else:
             closed = [self.open.pop(place)]
-        self.in_links -= sum(name == "a" for name, _, _ in closed)
+        self.in_links -= sum(name == "a" for name, *_ in closed)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
             if self.in_links:
                 self.linked += len(data.split())
 
 
-def read_blocks(html: str) -> list[Block]:
-    reader = BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    return reader.blocks
-
-
 def describe(blocks: list[Block]) -> np.ndarray:
     """One row of ``COLUMNS`` for each block."""
     own = np.array([(0, 0), *((b.words, b.links) for b in blocks), (0, 0)], dtype=np.float64)
@@ -172,13 +187,39 @@ def classify(rows: np.ndarray, tree) -> np.ndarray:
     return found
 
 
+def page_wrappers(reader: BlockReader, chosen: np.ndarray) -> set[int]:
+    """The forms and named elements around the page's main part: those that hold a main
+    element, or most words and a main heading, or an article or most words while there is
+    hardly any article text (the ``chosen`` blocks) outside."""
+    sizes = Counter()
+    for block in reader.blocks:
+        sizes[block.wrapper] += block.words
+    outside = [block for block, keep in zip(reader.blocks, chosen, strict=True) if keep]
+    has_article, words = any(block.enclosed == ARTICLE for block in outside), sum(block.words for block in outside)
+    found = set()
+    for wrapper, size in sizes.items():
+        held, most = reader.held.get(wrapper, ()), 2 * size > sizes.total()
+        alone = not has_article and 10 * words < size
+        if wrapper and ("main" in held or most and "h1" in held or alone and (most or "article" in held)):
+            found.add(wrapper)
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by single spaces; white space inside them is one space."""
-    blocks = read_blocks(html or "")
-    if not blocks:
-        return ""
-    chosen = classify(describe(blocks), article_tree())
-    return " ".join(block.text for block, keep in zip(blocks, chosen, strict=True) if keep)
+    ignored = frozenset()
+    while True:
+        reader = BlockReader(ignored)
+        reader.feed(html or "")
+        reader.close()
+        reader.end_block()
+        if not reader.blocks:
+            return ""
+        chosen = classify(describe(reader.blocks), article_tree())
+        wrappers = page_wrappers(reader, chosen)
+        if not wrappers:
+            return " ".join(block.text for block, keep in zip(reader.blocks, chosen, strict=True) if keep)
+        ignored |= wrappers
 
 
 @F.pandas_udf(StringType())
