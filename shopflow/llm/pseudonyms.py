@@ -15,18 +15,28 @@ ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}\b"
 SECRET = r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|token|api_?key) ?[=:] ?)\"?(?=[^\"\s]*\d)[^\"\s]{6,200}\"?"
+# Passwords without a digit: quoted, right after the sign, with a mark inside, or ending the line.
+NO_PASSWORD = r"(?i:passw|required|optional|forgot|incorrect|invalid|undefined|string|self\.|os\.)"
+PLAIN = r"[^\s\"()\[\]{}<>$]{6,200}+(?![(\[{<$\"])"
+PASSWORD = (rf"\b(?i:password|passwd)(?: ?[=:] ?\"[^\"\n]{{6,200}}\"|[=:](?!{NO_PASSWORD}){PLAIN}"
+            rf"| ?[=:] ?(?!{NO_PASSWORD})(?:(?=\w+[!@#%^&*+=~]\w){PLAIN}|{PLAIN}(?=[ \t\r]*(?:\n|$))))")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
-         r"|(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])")
-CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
+# With a country code, in North American groups, or with a leading zero and 9 to 11 digits.
+PHONE = (r"(?<![\w+])\+(?=(?:[ .()-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+         r"|(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])"
+         r"|(?<![\d.-])(?<!\d )(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\d-]| \d)"
+         r"|(?<![\w.,-])(?<!\d )\((?=0[1-9](?:[ )-]{0,2}\d){7,9}(?![ -]?\d))0\d{1,4}\) ?\d{2,8}(?:[ -]\d{2,4}){0,3}(?![\w:])"
+         + "".join(rf"|(?<![\w.,/-])(?<!\d )(?=0[1-9](?:{mark}?\d){{7,9}}(?!{mark}?\d))0\d{{1,4}}{mark}\d{{2,8}}(?:{mark}\d{{2,4}}){{0,3}}(?![\w:])"
+                   for mark in (" ", r"\.", "-", "/")))
+CARD = r"(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3\d{3}[ -]\d{6}[ -]\d{4,5})(?![\d-])"
 # The first that fits at a place counts.
-PERSONAL = (rf"(?=[\w.%+-])(?:{EMAIL})|(?=[aAkKpPsStT])(?:{SECRET})"
+PERSONAL = (rf"(?=[\w.%+-])(?:{EMAIL})|(?=[aAkKpPsStT])(?:{SECRET}|{PASSWORD})"
             rf"|(?=[\d+(])(?:{'|'.join((ADDRESS, DATE, SOCIAL, PHONE, CARD))})")
 
 # Every match has one of these; most texts have none, and need no closer look.
-HINT = r"[\d@]|AKIA"
+HINT = r"[\d@]|AKIA|(?i:passw)"
 
 # Dates of one full cycle of the calendar, 189 * 773 days.
 FIRST_DAY, DAY_HALVES = "1800-01-01", (189, 773)
@@ -158,7 +168,8 @@ def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFr
     it was: all rows, other columns, and null and empty texts.
 
     Finds e-mail addresses, telephone, payment card and US social security numbers, IPv4
-    addresses, dates, passwords and access keys. Who holds ``key`` can recompute, and so
+    addresses, dates, passwords and access keys. Telephone numbers without a country code
+    count only if written in groups, as other numbers look like them. Who holds ``key`` can recompute, and so
     recognise, pseudonyms.
     """
     text = F.col(f"`{column}`")
