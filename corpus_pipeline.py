@@ -18,29 +18,45 @@ from shopflow.llm.queries import pseudonym_key, tokenizer_path
 from shopflow.llm.staging import stage
 from shopflow.sources.tables import read_table
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key of each row, as a doc_id may be missing or repeated."""
+    return docs if ROW in docs.columns else stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, with the row's key as doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those whose doc_id is in ``rejected``; rows without a doc_id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but the rows whose key is a doc_id of ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove toxic documents, judged by what the labelled ones among ``docs`` teach."""
+    docs = _keyed(docs)
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_severity(docs, model).where("toxic"))
+    return _without(docs, toxicity.score_severity(_by_row(docs), model).where("toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its runs of five words.
-
-    Rows that repeat a doc_id stay or go together.
-    """
-    return _without(docs, near_text.near_duplicates(docs).where("NOT kept"))
+    """Keep one row of each group that shares 80 % of its runs of five words: that with the
+    smallest doc_id."""
+    docs = _keyed(docs)
+    groups = near_text.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold ten or more successive words of a benchmark item."""
-    return _without(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    docs = _keyed(docs)
+    return _without(docs, decontamination.find_passages(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
                     .where("contaminated"))
 
 
