@@ -19,6 +19,8 @@ from shopflow.llm.staging import stage
 from shopflow.sources.tables import read_table
 
 ROW = "row_key"
+# A benchmark item of fewer words, such as an answer, also stands in clean documents.
+LEAST_ITEM_WORDS = 5
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -54,10 +56,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that hold ten or more successive words of a benchmark item."""
+    """Remove documents that hold ten successive words of a benchmark item, or the whole of
+    an item of five to nine words. Shorter items remove nothing."""
     docs = _keyed(docs)
-    return _without(docs, decontamination.find_passages(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
-                    .where("contaminated"))
+    items = read_table(spark, sf_dir, "benchmark").where(
+        F.size(decontamination.words_of(F.col("text"))) >= LEAST_ITEM_WORDS)
+    return _without(docs, decontamination.find_passages(_by_row(docs), items).where("contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
