@@ -11,7 +11,10 @@ Each module holds one operator over DataFrames, independent of the others:
 * ``token_files``     -- token ids written in a compact block format and read back;
 * ``language``        -- language identification;
 * ``toxicity``        -- expected severity of toxic text;
-* ``repeated_text``   -- long passages that occur more than once.
+* ``repeated_text``   -- long passages that occur more than once;
+* ``clustering``      -- clusters of embeddings, in exact integer arithmetic;
+* ``nearest_vectors`` -- approximate nearest neighbours of embeddings;
+* ``periodic_runs``   -- stretches of text that repeat themselves, cut to their first period.
 
 ``queries`` applies them to the tables of a data folder. Intermediate tables go to the
 folder that ``spark.checkpoint.dir`` names, so lost executors cost only a retry.

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import (
+    clustering,
     decontamination,
     language,
     near_text,
     near_vectors,
+    nearest_vectors,
     packing,
     page_text,
+    periodic_runs,
     pseudonyms,
     repeated_text,
     token_files,
@@ -87,3 +90,32 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return (repeated_text.remove_repeats(read_table(spark, base_dir, "documents"))
             .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept"))
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with a checksum of its centroid."""
+    return (clustering.cluster_vectors(read_table(spark, base_dir, "embeddings"))
+            .withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid"))
+
+
+def neighbouring_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding."""
+    embeddings = read_table(spark, base_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the run with the most periods (the first
+    one among equals) and checksums of all runs and of the text without their repetitions."""
+    def more_periods(a: Column, b: Column) -> Column:
+        return a["length"] * b["period"] > b["length"] * a["period"]
+
+    # Runs come ordered by start and period, so an equal later one doesn't replace the best.
+    found = periodic_runs.collapse_runs(documents).withColumn("best", F.aggregate(
+        "runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more_periods(run, best), run).otherwise(best)))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
