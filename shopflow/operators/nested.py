@@ -1,8 +1,10 @@
-"""Nested browse sessions: flattening action arrays and counting action types."""
+"""Nested browse sessions: flattening action arrays, counting action types and ordered steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +27,13 @@ def action_type_counts(sessions: DataFrame, actions_col: str = "actions") -> Dat
     """
     types = sessions.select(F.explode(F.col(actions_col).getField("type")).alias("action_type"))
     return types.groupBy("action_type").count()
+
+
+def steps_reached(items: Column, steps: Sequence[str]) -> Column:
+    """How many of ``steps`` occur among ``items`` in this order, others between them allowed.
+
+    One pass over the array keeps the number of steps taken so far. NULL arrays take none.
+    """
+    wanted = F.array(*(F.lit(step) for step in steps))
+    taken = F.aggregate(items, F.lit(0), lambda n, item: F.when(item == F.get(wanted, n), n + 1).otherwise(n))
+    return F.coalesce(taken, F.lit(0))

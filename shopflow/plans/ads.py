@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.payloads import AD_CLICK_FIELDS, AD_VIEW_FIELDS, decode_records
+from shopflow.operators.windows import utc_day
 from shopflow.sources.records import AD_CLICK_TOPIC, AD_VIEW_TOPIC, read_archived_topic
 
 _AD_FIELDS_SQL = r"""
@@ -59,6 +60,23 @@ FROM v JOIN c ON v.ad_id = c.ad_id
  AND c.event_time >= v.event_time AND c.event_time <= v.event_time + INTERVAL 1 MINUTE
 """
 
+# Views per day and format, with the clicks whose last view within a minute before they are.
+AD_FORMAT_PERFORMANCE_SQL = f"""
+WITH e AS (SELECT * FROM ({DECODED_AD_EVENTS_SQL}) WHERE ad_id IS NOT NULL AND event_time IS NOT NULL),
+v AS (SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS day FROM e WHERE topic = 'ad_views'),
+c AS (SELECT * FROM e WHERE topic = 'ad_clicks'),
+credited AS (
+  SELECT v.day, v.ad_type FROM c JOIN v ON v.ad_id = c.ad_id
+   AND v.event_time <= c.event_time AND c.event_time <= v.event_time + INTERVAL 1 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY c."partition", c."offset"
+          ORDER BY v.event_time DESC, v.broker_time DESC, v."partition" DESC, v."offset" DESC) = 1),
+clicks AS (SELECT day, ad_type, count(*) AS clicks FROM credited GROUP BY ALL),
+views AS (SELECT day, ad_type, count(*) AS views FROM v GROUP BY ALL)
+SELECT views.day, views.ad_type, views.views, coalesce(clicks.clicks, 0) AS clicks,
+       coalesce(clicks.clicks, 0) / views.views AS click_rate
+FROM views LEFT JOIN clicks ON views.day = clicks.day AND views.ad_type IS NOT DISTINCT FROM clicks.ad_type
+"""
+
 _MINUTE_US = 60_000_000
 
 
@@ -131,3 +149,42 @@ def ad_click_through(spark: SparkSession, base_dir: str, within_minutes: int = 1
     views = decode_views(read_archived_topic(spark, base_dir, AD_VIEW_TOPIC))
     clicks = decode_clicks(read_archived_topic(spark, base_dir, AD_CLICK_TOPIC))
     return click_through(views, clicks, within_minutes)
+
+
+def format_performance(views: DataFrame, clicks: DataFrame, within_minutes: int = 1) -> DataFrame:
+    """Per day and ad format: views and the clicks credited to them, as a share too.
+
+    A click is credited to the last view of its ad at or before it, if that is at most
+    ``within_minutes`` earlier; of views at one instant, to the one that reached the broker
+    last. No view meets a click: as in ``click_through``, equal instants are counted first and
+    each view instant stands in the time bucket of its ad and in the next one. There, the last
+    view is carried along in order of time, and each click takes it over with its format.
+    """
+    span_us = int(within_minutes) * _MINUTE_US
+    arrived = F.struct("broker_time", "partition", "offset")
+    seen = views.select("ad_id", "ad_type", "event_time", F.lit(True).alias("is_view"), arrived.alias("arrived"))
+    clicked = clicks.select("ad_id", F.lit(None).cast("string").alias("ad_type"), "event_time",
+                            F.lit(False).alias("is_view"), F.lit(None).cast(seen.schema["arrived"].dataType).alias("arrived"))
+    instants = (seen.unionByName(clicked).where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
+                .groupBy("ad_id", "is_view", "ad_type", F.unix_micros("event_time").alias("us"))
+                .agg(F.count(F.lit(1)).alias("n"), F.max("arrived").alias("arrived")))
+    bucket = F.floor(F.col("us") / F.lit(span_us)).cast("long")
+    placed = instants.select("*", F.posexplode(F.when(F.col("is_view"), F.array(bucket, bucket + 1))
+                                               .otherwise(F.array(bucket))).alias("copy", "bucket"))
+    order = (Window.partitionBy("ad_id", "bucket").orderBy("us", F.desc("is_view"), "arrived")
+             .rowsBetween(Window.unboundedPreceding, 0))
+    view = F.when(F.col("is_view"), F.struct("us", "ad_type"))
+    credited = placed.withColumn("view", F.last(view, ignorenulls=True).over(order))
+    counted = F.when(F.col("is_view"), F.col("copy") == 0).otherwise(F.col("view.us") >= F.col("us") - span_us)
+    n_views = F.sum(F.when(F.col("is_view"), F.col("n")).otherwise(0))
+    n_clicks = F.sum(F.when(F.col("is_view"), 0).otherwise(F.col("n")))
+    return (credited.where(counted)
+            .groupBy(utc_day(F.timestamp_micros("view.us")).alias("day"), F.col("view.ad_type").alias("ad_type"))
+            .agg(n_views.alias("views"), n_clicks.alias("clicks"), (n_clicks / n_views).alias("click_rate")))
+
+
+def ad_format_performance(spark: SparkSession, base_dir: str, within_minutes: int = 1) -> DataFrame:
+    """Views and earned clicks per day and ad format, each click credited to one view."""
+    views = decode_views(read_archived_topic(spark, base_dir, AD_VIEW_TOPIC))
+    clicks = decode_clicks(read_archived_topic(spark, base_dir, AD_CLICK_TOPIC))
+    return format_performance(views, clicks, within_minutes)

@@ -6,16 +6,18 @@ resent copies and undecodable records unless a job states otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.payloads import (decode_orders, encode_order_message, parse_objects, single_object,
-                                         parse_event_time, payload_text)
+from shopflow.functions.payloads import (ORDER_FIELDS, RECORD_COLUMNS, decode_orders, decode_records,
+                                         encode_order_message, parse_event_time, parse_objects, payload_text,
+                                         single_object)
 from shopflow.operators.aggregates import combine_money, money_exact, money_spill, money_sum
 from shopflow.operators.joins import lookup_join
 from shopflow.operators.ordering import max_before
 from shopflow.operators.windows import minute_end, windowed_aggregate
-from shopflow.sinks.files import materialize
+from shopflow.session import fresh_dir
+from shopflow.sinks.files import materialize, replace_table
 from shopflow.sources.records import ORDER_TOPIC, read_archived_topic
 from shopflow.sources.tables import MEMBER_TIERS_SCHEMA, read_table
 
@@ -85,6 +87,15 @@ WHERE d.type = 'order' AND d.event_time IS NOT NULL
 GROUP BY 1, 2, t.vip_level
 """
 
+ORDER_LEDGER_SQL = f"""
+SELECT type, order_id, user_id, city, amount, event_time, min(broker_time) AS first_seen, count(*) AS copies
+FROM ({DECODED_ORDERS_SQL})
+WHERE order_id IS NOT NULL AND amount IS NOT NULL AND event_time IS NOT NULL
+GROUP BY type, order_id, user_id, city, amount, event_time
+"""
+
+EVENT_FIELDS = ("type", "order_id", "user_id", "city", "amount", "event_time")
+
 
 def order_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_archived_topic(spark, base_dir, ORDER_TOPIC)
@@ -216,3 +227,36 @@ def vip_revenue_per_minute(spark: SparkSession, base_dir: str, window: str = "1
     decoded = decode_order_payloads(spark, base_dir).select("type", "user_id", "amount", "event_time")
     tiers = read_table(spark, base_dir, "member_tiers", MEMBER_TIERS_SCHEMA)
     return tier_revenue(decoded, tiers, window, join_strategy)
+
+
+def is_usable() -> Column:
+    """Whether a decoded order record says which order, how much and when."""
+    return F.col("order_id").isNotNull() & F.col("amount").isNotNull() & F.col("event_time").isNotNull()
+
+
+def write_ledger(records: DataFrame, ledger: str, quarantine: str) -> DataFrame:
+    """Sort raw order ``records`` into two Parquet folders, replacing earlier ones.
+
+    ``ledger`` gets one row per order event: its payload fields, ``first_seen`` (the earliest
+    broker time) and ``copies``. Usable records that agree in all six fields, NULL included, are
+    copies of one event, so a shop's resent messages count once. ``quarantine`` gets every other
+    record with its place in the topic and its raw value. Returns the ledger.
+
+    Records are decoded once, into a table that both outputs read; it holds the raw value of
+    quarantined records only. Copies merge in each task before the shuffle.
+    """
+    decoded = decode_records(records, ORDER_FIELDS, keep=(*RECORD_COLUMNS, "value"))
+    sorted_out = materialize(decoded.withColumn("usable", is_usable())
+                             .withColumn("value", F.when(~F.col("usable"), F.col("value"))), "order-ledger-input")
+    replace_table(sorted_out.where(~F.col("usable")).select(*RECORD_COLUMNS, "broker_time", "value"), quarantine)
+    events = sorted_out.where("usable").groupBy(*EVENT_FIELDS).agg(
+        F.min("broker_time").alias("first_seen"), F.count(F.lit(1)).alias("copies"))
+    return replace_table(events, ledger)
+
+
+def order_ledger(spark: SparkSession, base_dir: str, output: str | None = None,
+                 quarantine: str | None = None) -> DataFrame:
+    """ETL: the order feed as a ledger of distinct events, with a quarantine of the records
+    that lack an order id, amount or time. Returns the ledger."""
+    return write_ledger(order_records(spark, base_dir), output or fresh_dir(spark, "order_ledger"),
+                        quarantine or fresh_dir(spark, "order_quarantine"))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from shopflow.operators.nested import action_type_counts, flatten_actions
-from shopflow.sources.tables import BROWSE_SESSIONS_SCHEMA, read_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopflow.operators.nested import action_type_counts, flatten_actions, steps_reached
+from shopflow.operators.windows import utc_day
+from shopflow.sources.tables import BROWSE_SESSIONS_SCHEMA, SESSION_STARTS_SCHEMA, read_table
+
+FUNNEL_STEPS = ("view", "add_to_cart", "buy")
 
 FLATTEN_SESSION_ACTIONS_SQL = """
 SELECT user_id, session_id, a.time AS action_time, a.type AS action_type
@@ -17,6 +23,22 @@ SELECT a.type AS action_type, count(*) AS count
 FROM (SELECT unnest(actions) AS a FROM browse_sessions) GROUP BY a.type
 """
 
+# The first place of each step after the one before it, per session and then per day.
+SESSION_FUNNEL_SQL = """
+WITH actions AS (SELECT session_id, unnest(actions).type AS type, generate_subscripts(actions, 1) AS i
+                 FROM (SELECT DISTINCT session_id, actions FROM browse_sessions)),
+viewed AS (SELECT session_id, min(i) AS i FROM actions WHERE type = 'view' GROUP BY session_id),
+carted AS (SELECT a.session_id, min(a.i) AS i FROM actions a JOIN viewed v ON a.session_id = v.session_id AND a.i > v.i
+           WHERE a.type = 'add_to_cart' GROUP BY a.session_id),
+bought AS (SELECT DISTINCT a.session_id FROM actions a JOIN carted c ON a.session_id = c.session_id AND a.i > c.i
+           WHERE a.type = 'buy')
+SELECT CAST(timezone('UTC', t.started_at) AS DATE) AS day, count(*) AS sessions, count(v.session_id) AS viewed,
+       count(c.session_id) AS carted, count(b.session_id) AS bought
+FROM (SELECT DISTINCT session_id FROM browse_sessions) s LEFT JOIN session_starts t USING (session_id)
+LEFT JOIN viewed v USING (session_id) LEFT JOIN carted c USING (session_id) LEFT JOIN bought b USING (session_id)
+GROUP BY 1
+"""
+
 
 def read_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "browse_sessions", BROWSE_SESSIONS_SCHEMA)
@@ -30,3 +52,23 @@ def flatten_session_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions per action type over all sessions."""
     return action_type_counts(read_sessions(spark, base_dir))
+
+
+def session_days(sessions: DataFrame, starts: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """One row per session_id: how many ``steps`` it takes in their order, and its UTC day,
+    NULL where ``starts`` doesn't date it. Repeated rows of a session count once."""
+    reached = sessions.select("session_id", steps_reached(F.col("actions.type"), steps).alias("reached"))
+    # Copies are merged after the fold, so the shuffle carries one number instead of the actions.
+    return (reached.groupBy("session_id").agg(F.max("reached").alias("reached"))
+            .join(starts.select("session_id", utc_day(F.col("started_at")).alias("day")), "session_id", "left"))
+
+
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, how many browse sessions view a product, then put one in the cart, then buy."""
+    days = session_days(read_sessions(spark, base_dir), read_table(spark, base_dir, "session_starts", SESSION_STARTS_SCHEMA))
+
+    def at_least(step: int) -> Column:
+        return F.count_if(F.col("reached") >= step)
+
+    return days.groupBy("day").agg(F.count(F.lit(1)).alias("sessions"), at_least(1).alias("viewed"),
+                                   at_least(2).alias("carted"), at_least(3).alias("bought"))

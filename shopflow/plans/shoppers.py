@@ -9,7 +9,7 @@ from shopflow.functions.text import mask_name
 from shopflow.operators.aggregates import count_by, money_sum
 from shopflow.operators.ranking import top_k_per_group
 from shopflow.session import fresh_dir
-from shopflow.sinks.files import read_version, write_new_version
+from shopflow.sinks.files import replace_table
 from shopflow.sources.csv import read_csv_inferred, read_csv_typed
 from shopflow.sources.tables import SHOPPERS_SCHEMA, read_table
 
@@ -65,16 +65,15 @@ def count_adults_per_city(shoppers: DataFrame, older_than: int = 18) -> DataFram
 def adults_per_city(spark: SparkSession, export_path: str, output: str | None = None,
                     older_than: int = 18) -> DataFrame:
     """ETL: read the CSV export with inferred types, count adults per city and write the
-    counts as a new version of the Parquet table ``output``, which replaces the earlier
-    ones for readers (``read_newest_version``). Returns the counts as written.
+    counts as the Parquet folder ``output``, replacing an earlier run's. Returns the counts
+    as written.
 
     A missing or unreadable export raises. Without ``output`` a fresh folder under the
     work root is used.
     """
     shoppers = read_csv_inferred(spark, export_path, text_columns=("city",))
     output = output or fresh_dir(spark, "adults_per_city")
-    version = write_new_version(count_adults_per_city(shoppers, older_than), output)
-    return read_version(spark, output, version)
+    return replace_table(count_adults_per_city(shoppers, older_than), output)
 
 
 def load_shoppers_csv(spark: SparkSession, export_path: str) -> DataFrame:
@@ -134,9 +133,7 @@ def city_statistics(shoppers: DataFrame, older_than: int = 18) -> DataFrame:
 
 def city_stats_etl(spark: SparkSession, base_dir: str, output: str | None = None,
                    older_than: int = 18) -> DataFrame:
-    """ETL: per-city statistics of the shoppers, written as a new version of the Parquet
-    table ``output`` (the newest version replaces earlier ones for readers). Returns the
-    statistics as written."""
+    """ETL: per-city statistics of the shoppers, written as the Parquet folder ``output``,
+    replacing an earlier run's. Returns the statistics as written."""
     output = output or fresh_dir(spark, "city_stats")
-    version = write_new_version(city_statistics(read_shoppers(spark, base_dir), older_than), output)
-    return read_version(spark, output, version)
+    return replace_table(city_statistics(read_shoppers(spark, base_dir), older_than), output)

@@ -3,44 +3,54 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shopflow.session import fresh_dir
 
-VERSION = "version"
+# What a Parquet folder written by Spark holds: data files, partition folders, markers.
+_OUTPUT_NAMES = re.compile(r"part-.*\.parquet|[^=]+=.*|_SUCCESS")
 
 
-def write_new_version(df: DataFrame, output: str) -> str:
-    """Write ``df`` as a new version of the Parquet table at ``output`` and return its name.
+def replace_table(df: DataFrame, output: str) -> DataFrame:
+    """Write ``df`` as the Parquet folder ``output`` and return it read back.
 
-    Each run lands in its own folder ``output/version=<UTC time>-<id>``; versions sort by
-    the time they were written. Nothing earlier is deleted: readers that go through
-    ``read_newest_version`` see the newest version only, so a new run replaces the
-    table's contents for them while older versions stay available.
+    An earlier table there gives way to the new one, so any reader of the folder finds the
+    rows of the latest run alone. It isn't deleted but set aside under
+    ``output-replaced-<UTC time>``, for its owner to keep or remove. The new rows are complete
+    before anything moves, so a failed run leaves the folder as it was, and ``df`` may read it.
+    A folder that holds anything but a Parquet table is left alone and raises FileExistsError.
     """
-    name = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-    df.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{VERSION}={name}")
-    return name
+    spark = df.sparkSession
+    output = output.rstrip("/")
+    new = f"{output}-new-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(output).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def check() -> bool:
+        """Whether there is something to set aside."""
+        if not files.exists(path(output)):
+            return False
+        foreign = [entry.getPath().getName() for entry in files.listStatus(path(output))
+                   if not _OUTPUT_NAMES.fullmatch(entry.getPath().getName())]
+        if foreign or not files.getFileStatus(path(output)).isDirectory():
+            raise FileExistsError(f"{output} holds more than a Parquet table: {foreign[:5]}")
+        return True
 
-def read_newest_version(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the newest version of the table at ``output``."""
-    versions = spark.read.parquet(output)
-    newest = versions.agg(F.max(VERSION).alias("_newest"))
-    return (versions.join(F.broadcast(newest), F.col(VERSION) == F.col("_newest"))
-            .drop(VERSION, "_newest"))
+    check()
+    df.write.parquet(new)
+    if check():
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        _rename(files, path(output), path(f"{output}-replaced-{now}"))
+    _rename(files, path(new), path(output))
+    return spark.read.schema(df.schema).parquet(output)
 
 
-def read_version(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The rows of one version of the table at ``output``."""
-    try:
-        return spark.read.parquet(f"{output.rstrip('/')}/{VERSION}={name}")
-    except AnalysisException as err:
-        raise FileNotFoundError(f"no version {name} under {output}") from err
+def _rename(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -12,6 +12,7 @@ MEMBER_TIERS_SCHEMA = "user_id STRING, user_name STRING, vip_level STRING"
 BROWSE_SESSIONS_SCHEMA = (
     "user_id STRING, session_id STRING, actions ARRAY<STRUCT<time: STRING, type: STRING>>"
 )
+SESSION_STARTS_SCHEMA = "session_id STRING, started_at TIMESTAMP"
 TEXT_LINES_SCHEMA = "value STRING"
 RATE_TICKS_SCHEMA = "timestamp TIMESTAMP, value BIGINT"
 SKEW_FACTS_SCHEMA = "key STRING, value BIGINT"

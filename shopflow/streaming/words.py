@@ -19,8 +19,7 @@ WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 
 def start_word_counts(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                       state_partitions: int | None = None,
-                      state_store: str | None = "rocksdb",
-                      compact_every: int | None = 10) -> StreamingQuery:
+                      state_store: str | None = "rocksdb") -> StreamingQuery:
     """Keep a count per word across batches; after each batch, store the words whose
     counts changed with their new totals (a change log keyed by word).
 
@@ -29,7 +28,7 @@ def start_word_counts(lines: DataFrame, output: str, checkpoint: str, trigger: d
     """
     counts = count_words(lines)
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(ChangeLogWriter(output, ["word"], compact_every))
+              .foreachBatch(ChangeLogWriter(output))
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     return start_query(writer, lines.sparkSession, state_partitions, state_store)
 
@@ -41,7 +40,6 @@ def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
                             state_partitions: int | None = None,
                             state_store: str | None = "rocksdb",
                             timeout_seconds: float | None = None,
-                            compact_every: int | None = 10,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts. Live, lines are text files arriving in ``lines_dir`` (one line
     per row, like a socket source but replayable and parallel), at most
@@ -60,7 +58,7 @@ def stream_word_frequencies(spark: SparkSession, base_dir: str | None = None,
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_word_counts(streams[0], output, checkpoint, trigger, state_partitions,
-                                 state_store, compact_every)
+                                 state_store)
 
     drive(feeds, start, trigger_interval, timeout_seconds)
     return read_latest(spark, output, WORD_COUNT_SCHEMA, ["word"])

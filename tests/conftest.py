@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from shopflow.session import DEFAULT_SETTINGS
 
 PROJECT_TABLES = ("shoppers", "member_tiers", "order_feed", "ad_view_feed", "ad_click_feed",
-                  "browse_sessions", "text_lines", "rate_ticks", "skew_facts", "skew_labels")
+                  "browse_sessions", "session_starts", "events", "text_lines", "rate_ticks", "skew_facts", "skew_labels")
 
 
 def data_root() -> str:

@@ -26,6 +26,9 @@ CASES = {
     "vip_revenue_per_minute": (orders.vip_revenue_per_minute, orders.VIP_REVENUE_PER_MINUTE_SQL),
     "decode_ad_events": (ads.decode_ad_events, ads.DECODED_AD_EVENTS_SQL),
     "ad_click_through": (ads.ad_click_through, ads.AD_CLICK_THROUGH_SQL),
+    "ad_format_performance": (ads.ad_format_performance, ads.AD_FORMAT_PERFORMANCE_SQL),
+    "session_funnel": (sessions.session_funnel, sessions.SESSION_FUNNEL_SQL),
+    "order_ledger": (orders.order_ledger, orders.ORDER_LEDGER_SQL),
 }
 
 

@@ -9,7 +9,7 @@ from compare import assert_same_rows
 from shopflow import launcher
 from shopflow.plans import shoppers
 from shopflow.session import fresh_dir
-from shopflow.sinks.files import read_newest_version
+from shopflow.sinks.files import replace_table
 from shopflow.sources.csv import write_csv
 from shopflow.sources.tables import SHOPPERS_SCHEMA, read_table
 
@@ -31,8 +31,27 @@ def test_adults_per_city_new_run_replaces_output(spark, odd_dir, odd_duck):
     shoppers.adults_per_city(spark, path, output, older_than=60)
     again = shoppers.adults_per_city(spark, path, output)
     assert_same_rows(again, odd_duck, shoppers.ADULTS_PER_CITY_SQL)
-    newest = read_newest_version(spark, output)
-    assert_same_rows(newest.select("city", "count"), odd_duck, shoppers.ADULTS_PER_CITY_SQL)
+    assert_same_rows(spark.read.parquet(output), odd_duck, shoppers.ADULTS_PER_CITY_SQL)
+
+
+def test_replaced_tables_are_set_aside_and_may_be_read_for_the_new_one(spark, tmp_path):
+    output = str(tmp_path / "table")
+    replace_table(spark.range(3), output)
+    replace_table(spark.read.parquet(output).selectExpr("id + 10 AS id"), output)
+    assert sorted(row.id for row in spark.read.parquet(output).collect()) == [10, 11, 12]
+    earlier = [path for path in tmp_path.iterdir() if "-replaced-" in path.name]
+    assert len(earlier) == 1
+    assert sorted(row.id for row in spark.read.parquet(str(earlier[0])).collect()) == [0, 1, 2]
+
+
+def test_folders_with_other_contents_are_left_alone(spark, tmp_path):
+    output = tmp_path / "table"
+    replace_table(spark.range(3), str(output))
+    (output / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError, match="notes"):
+        replace_table(spark.range(1), str(output))
+    assert (output / "notes.txt").read_text() == "kept"
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
 
 
 def test_ranking_and_masking_from_the_export(spark, odd_dir):

@@ -267,23 +267,6 @@ def test_change_log_keeps_newest_row(spark):
     assert sorted(map(tuple, latest.collect()), key=str) == sorted([("a", 5), ("b", 1), (None, 2)], key=str)
 
 
-def test_change_log_compaction_keeps_the_same_table(spark):
-    path = fresh_dir(spark, "t-compact")
-    schema = "word string, count bigint"
-    log = ChangeLogWriter(path, ["word"], compact_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1), (None, 4)], [("a", 3)], [("b", 2)],
-               [("d", 1)]]
-    for batch_id, rows in enumerate(batches):
-        log(spark.createDataFrame(rows, schema), batch_id)
-    log(spark.createDataFrame(batches[4], schema), 4)   # a repeated batch
-    latest = read_latest(spark, path, schema, ["word"])
-    want = [("a", 3), ("b", 2), ("c", 1), ("d", 1), (None, 4)]
-    assert sorted(map(tuple, latest.collect()), key=str) == sorted(want, key=str)
-    as_of_3 = read_latest(spark, path, schema, ["word"], upto=3)
-    assert sorted(map(tuple, as_of_3.collect()), key=str) == sorted(
-        [("a", 3), ("b", 1), ("c", 1), (None, 4)], key=str)
-
-
 def test_snapshots_keep_two_slots_and_return_the_newest(spark):
     import os
 
@@ -300,7 +283,7 @@ def test_snapshots_keep_two_slots_and_return_the_newest(spark):
 
 
 def test_stream_word_counts_equal_batch(spark, odd_dir):
-    streamed = word_streams.stream_word_frequencies(spark, odd_dir, slices=6, compact_every=2)
+    streamed = word_streams.stream_word_frequencies(spark, odd_dir, slices=6)
     batch = word_jobs.word_frequencies(spark, odd_dir)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
