@@ -18,11 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import ads, orders, sessions, shoppers, skew, ticks, words
+from shopflow.plans import ads, order_reports, orders, sessions, shoppers, skew, ticks, visits, words
 from shopflow.session import build_session
 from shopflow.streaming import ads as ad_streams
 from shopflow.streaming import orders as order_streams
 from shopflow.streaming import ticks as tick_streams
+from shopflow.streaming import visits as visit_streams
 from shopflow.streaming import words as word_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -52,6 +53,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "vip_revenue_per_minute": orders.vip_revenue_per_minute,
     "decode_ad_events": ads.decode_ad_events,
     "ad_click_through": ads.ad_click_through,
+    "ad_format_performance": ads.ad_format_performance,
+    "session_funnel": sessions.session_funnel,
+    "account_usage": sessions.account_usage,
+    "order_ledger": orders.order_ledger,
+    "tier_order_share": order_reports.tier_order_share,
+    "order_value_cube": order_reports.order_value_cube,
+    "order_cohorts": order_reports.order_cohorts,
+    "city_revenue_trend": order_reports.city_revenue_trend,
+    "shopper_profiles": order_reports.shopper_profiles,
+    "user_visits": visits.user_visits,
+    "weekly_active_users": visits.weekly_active_users,
     # streaming
     "stream_word_frequencies": word_streams.stream_word_frequencies,
     "stream_city_revenue": order_streams.stream_city_revenue,
@@ -61,6 +73,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "enrich_orders_with_tiers": order_streams.enrich_orders_with_tiers,
     "archive_order_events": order_streams.archive_order_events,
     "stream_ad_attribution": ad_streams.stream_ad_attribution,
+    "stream_order_dedup": order_streams.stream_order_dedup,
+    "stream_late_orders": order_streams.stream_late_orders,
+    "stream_unclicked_views": ad_streams.stream_unclicked_views,
+    "stream_user_visits": visit_streams.stream_user_visits,
     "stream_error_monitor": tick_streams.stream_error_monitor,
     "stream_batch_delivery": tick_streams.stream_batch_delivery,
     "ticks_to_jdbc_table": tick_streams.ticks_to_jdbc_table,

@@ -13,6 +13,7 @@ BROWSE_SESSIONS_SCHEMA = (
     "user_id STRING, session_id STRING, actions ARRAY<STRUCT<time: STRING, type: STRING>>"
 )
 SESSION_STARTS_SCHEMA = "session_id STRING, started_at TIMESTAMP"
+EVENTS_SCHEMA = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING"
 TEXT_LINES_SCHEMA = "value STRING"
 RATE_TICKS_SCHEMA = "timestamp TIMESTAMP, value BIGINT"
 SKEW_FACTS_SCHEMA = "key STRING, value BIGINT"

@@ -1,8 +1,8 @@
-"""View-to-click pairing of two ad streams with an event-time interval join."""
+"""Joining two ad streams in event time: views with their clicks, and views without any."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from shopflow.streaming.feeds import DEFAULT_SLICES, drive, topic_feeds
 from shopflow.streaming.runner import start_query
 
 PAIR_SCHEMA = "ad_id STRING, view_time TIMESTAMP, click_time TIMESTAMP"
+UNCLICKED_SCHEMA = "partition INT, offset BIGINT, ad_id STRING, view_time TIMESTAMP"
 # Partitions over which the join state of one hot ad is spread.
 SALT_BUCKETS = 32
 # An ad is hot from this share of all views on, so there are at most 100 such ads.
@@ -29,11 +30,13 @@ def frequent_ads(view_records: DataFrame, share: float = HOT_SHARE) -> list[str]
     return sorted(row.ad_id for row in hot.select("ad_id").collect())
 
 
-def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: str = "1 minute",
-                   delay: str = "1 minute", hot_ads: Sequence[str] = (),
-                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Pairs of a view and a click of the same ad with
-    view_time <= click_time <= view_time + ``within`` (both bounds inclusive).
+def join_clicks(view_records: DataFrame, click_records: DataFrame, how: str = "inner", within: str = "1 minute",
+                delay: str = "1 minute", hot_ads: Sequence[str] = (),
+                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Views (partition, offset, ad_id, view_time) joined to the clicks (click_time) of the
+    same ad with view_time <= click_time <= view_time + ``within`` (both bounds inclusive).
+    With ``how`` = ``left_outer``, a view that no click reaches comes out once, with a NULL
+    click_time, when the watermark has passed its last chance.
 
     Each side has a watermark of ``delay``; with both time bounds in the condition,
     Spark evicts views once no later click can reach them and clicks once no later view
@@ -49,7 +52,7 @@ def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: st
     hot = F.col("ad_id").isin(list(hot_ads))
     views = (decode_views(view_records)
              .where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
-             .select("ad_id", F.col("event_time").alias("view_time"),
+             .select("partition", "offset", "ad_id", F.col("event_time").alias("view_time"),
                      F.when(hot, F.floor(F.rand() * salt_buckets).cast("int")).otherwise(0).alias("view_salt"))
              .withWatermark("view_time", delay))
     clicks = (decode_clicks(click_records)
@@ -62,7 +65,7 @@ def interval_pairs(view_records: DataFrame, click_records: DataFrame, within: st
                  & (F.col("view_salt") == F.col("click_salt"))
                  & (F.col("click_time") >= F.col("view_time"))
                  & (F.col("click_time") <= F.col("view_time") + F.expr(f"INTERVAL {within}")))
-    return views.join(clicks, condition, "inner").select("ad_id", "view_time", "click_time")
+    return views.join(clicks, condition, how).select("partition", "offset", "ad_id", "view_time", "click_time")
 
 
 def start_attribution(view_records: DataFrame, click_records: DataFrame, output: str,
@@ -71,12 +74,42 @@ def start_attribution(view_records: DataFrame, click_records: DataFrame, output:
                       state_store: str | None = None, hot_ads: Sequence[str] = (),
                       salt_buckets: int = SALT_BUCKETS) -> StreamingQuery:
     """Append each pair once to a Parquet folder."""
-    pairs = interval_pairs(view_records, click_records, within, delay, hot_ads, salt_buckets)
-    writer = (pairs.writeStream.outputMode("append").format("parquet").option("path", output)
+    pairs = join_clicks(view_records, click_records, "inner", within, delay, hot_ads, salt_buckets)
+    writer = (pairs.select("ad_id", "view_time", "click_time").writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     return start_query(writer, view_records.sparkSession, state_partitions, state_store)
 
 
+def start_unclicked_views(view_records: DataFrame, click_records: DataFrame, output: str,
+                          checkpoint: str, trigger: dict, within: str = "1 minute",
+                          delay: str = "1 minute", state_partitions: int | None = None,
+                          state_store: str | None = None, hot_ads: Sequence[str] = (),
+                          salt_buckets: int = SALT_BUCKETS) -> StreamingQuery:
+    """Append each view that no click follows in time to a Parquet folder, once."""
+    views = join_clicks(view_records, click_records, "left_outer", within, delay, hot_ads, salt_buckets)
+    writer = (views.where("click_time IS NULL").drop("click_time").writeStream.outputMode("append")
+              .format("parquet").option("path", output).option("checkpointLocation", checkpoint).trigger(**trigger))
+    return start_query(writer, view_records.sparkSession, state_partitions, state_store)
+
+
+def _ad_job(spark: SparkSession, base_dir: str | None, label: str, start_job: Callable[..., StreamingQuery],
+            schema: str, bootstrap_servers, output, checkpoint, slices, within, delay, trigger_interval,
+            state_partitions, timeout_seconds, state_store, hot_ads, salt_buckets, max_offsets_per_trigger) -> DataFrame:
+    output = output or fresh_dir(spark, label)
+    checkpoint = checkpoint or fresh_dir(spark, f"{label}-checkpoint")
+    feeds = topic_feeds(spark, base_dir, [AD_VIEW_TOPIC, AD_CLICK_TOPIC], bootstrap_servers, slices,
+                        label, max_offsets_per_trigger=max_offsets_per_trigger)
+    if hot_ads is None:
+        hot_ads = frequent_ads(feeds.replays[0].data) if feeds.replays else ()
+
+    def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
+        return start_job(streams[0], streams[1], output, checkpoint, trigger, within, delay,
+                         state_partitions, state_store, hot_ads, salt_buckets)
+
+    drive(feeds, start, trigger_interval, timeout_seconds)
+    return spark.read.schema(schema).parquet(output)
+
+
 def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
                           bootstrap_servers: str | None = None, output: str | None = None,
                           checkpoint: str | None = None, slices: int = DEFAULT_SLICES,
@@ -93,16 +126,24 @@ def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
     ``hot_ads`` names the ads whose state is spread over many partitions. Without it, a
     replay takes those that are frequent in the archive, and a live run takes none.
     """
-    output = output or fresh_dir(spark, "ad_attribution")
-    checkpoint = checkpoint or fresh_dir(spark, "ad_attribution-checkpoint")
-    feeds = topic_feeds(spark, base_dir, [AD_VIEW_TOPIC, AD_CLICK_TOPIC], bootstrap_servers, slices,
-                        "ad_attribution", max_offsets_per_trigger=max_offsets_per_trigger)
-    if hot_ads is None:
-        hot_ads = frequent_ads(feeds.replays[0].data) if feeds.replays else ()
-
-    def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
-        return start_attribution(streams[0], streams[1], output, checkpoint, trigger, within, delay,
-                                 state_partitions, state_store, hot_ads, salt_buckets)
-
-    drive(feeds, start, trigger_interval, timeout_seconds)
-    return spark.read.schema(PAIR_SCHEMA).parquet(output)
+    return _ad_job(spark, base_dir, "ad_attribution", start_attribution, PAIR_SCHEMA, bootstrap_servers, output,
+                   checkpoint, slices, within, delay, trigger_interval, state_partitions, timeout_seconds,
+                   state_store, hot_ads, salt_buckets, max_offsets_per_trigger)
+
+
+def stream_unclicked_views(spark: SparkSession, base_dir: str | None = None,
+                           bootstrap_servers: str | None = None, output: str | None = None,
+                           checkpoint: str | None = None, slices: int = DEFAULT_SLICES,
+                           within: str = "1 minute", delay: str = "1 minute",
+                           trigger_interval: str = "10 seconds",
+                           state_partitions: int | None = None,
+                           timeout_seconds: float | None = None,
+                           state_store: str | None = None, hot_ads: Sequence[str] | None = None,
+                           salt_buckets: int = SALT_BUCKETS,
+                           max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The views that no click of the same ad follows within a minute, from the ad_views and
+    ad_clicks streams, each as soon as the watermarks rule a click out. Returns the views
+    appended so far; ``hot_ads`` works as in ``stream_ad_attribution``."""
+    return _ad_job(spark, base_dir, "unclicked_views", start_unclicked_views, UNCLICKED_SCHEMA, bootstrap_servers, output,
+                   checkpoint, slices, within, delay, trigger_interval, state_partitions, timeout_seconds,
+                   state_store, hot_ads, salt_buckets, max_offsets_per_trigger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from shopflow.plans import ads, orders, sessions, shoppers, skew, ticks, words
+from shopflow.plans import ads, order_reports, orders, sessions, shoppers, skew, ticks, visits, words
 
 CASES = {
     "scaled_evens": (ticks.scaled_evens, ticks.SCALED_EVENS_SQL),
@@ -29,6 +29,13 @@ CASES = {
     "ad_format_performance": (ads.ad_format_performance, ads.AD_FORMAT_PERFORMANCE_SQL),
     "session_funnel": (sessions.session_funnel, sessions.SESSION_FUNNEL_SQL),
     "order_ledger": (orders.order_ledger, orders.ORDER_LEDGER_SQL),
+    "user_visits": (visits.user_visits, visits.USER_VISITS_SQL),
+    "account_usage": (sessions.account_usage, sessions.ACCOUNT_USAGE_SQL),
+    "tier_order_share": (order_reports.tier_order_share, order_reports.TIER_ORDER_SHARE_SQL),
+    "order_value_cube": (order_reports.order_value_cube, order_reports.ORDER_VALUE_CUBE_SQL),
+    "order_cohorts": (order_reports.order_cohorts, order_reports.ORDER_COHORTS_SQL),
+    "city_revenue_trend": (order_reports.city_revenue_trend, order_reports.CITY_REVENUE_TREND_SQL),
+    "shopper_profiles": (order_reports.shopper_profiles, order_reports.SHOPPER_PROFILES_SQL),
 }
 
 

@@ -14,7 +14,7 @@ from shopflow.plans.ads import decode_clicks, decode_views
 from shopflow.session import fresh_dir
 from shopflow.sinks.batches import BatchFolderWriter, ChangeLogWriter, read_delivered, read_latest
 from shopflow.sources.records import AD_CLICK_TOPIC, AD_VIEW_TOPIC, KAFKA_RECORD_SCHEMA, read_archived_topic
-from shopflow.sources.replay import Replay
+from shopflow.sources.replay import Replay, day_cuts
 from shopflow.streaming import ads as ad_streams
 from shopflow.streaming import orders as order_streams
 from shopflow.streaming import ticks as tick_streams
@@ -386,3 +386,65 @@ def test_delivery_and_vip_laws(spark, small_dir):
     vip_from_enriched = enriched.where(F.col("vip_level").isin("VIP", "SuperVIP"))
     assert vip.exceptAll(vip_from_enriched).count() == 0
     assert vip_from_enriched.exceptAll(vip).count() == 0
+
+
+def test_copies_in_different_slices_give_one_row(spark):
+    """Made-up orders: a copy 4 minutes after the first record, in the next slice."""
+    first, other = order("10:00:10", 10), order("10:00:10", 11)
+    values = [(0, first), (1, other), (4 * 60, {**first, "note": "again"}), (4 * 60 + 1, {**other, "city": None}), (7200, first)]
+    rows = [(None, json.dumps(v).encode(), "order_events", 0, i, T0 + dt.timedelta(seconds=s), 0)
+            for i, (s, v) in enumerate(values)] + [(None, b"{", "order_events", 1, 0, T0, 0)]
+    output, checkpoint = fresh_dir(spark, "t-dedup"), fresh_dir(spark, "t-dedup-ck")
+    cuts = [int((T0 + dt.timedelta(seconds=s)).timestamp() * 1e6) for s in (60, 3600)]
+    replay = Replay(spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA), fresh_dir(spark, "t-dedup-in"), 3, "timestamp", cuts)
+    run_replayed(lambda s: order_streams.start_order_dedup(s[0], output, checkpoint, {"availableNow": True}), [replay])
+    kept = {row.offset for row in spark.read.parquet(output).collect()}
+    assert {0, 1, 3} <= kept <= {0, 1, 3, 4}
+
+
+def test_deduplicated_orders_are_those_of_the_ledger(spark, odd_dir):
+    kept = order_streams.stream_order_dedup(spark, odd_dir, slices=6).select(*order_jobs.EVENT_FIELDS).distinct()
+    ledger = order_jobs.order_ledger(spark, odd_dir).select(*order_jobs.EVENT_FIELDS)
+    assert kept.exceptAll(ledger).count() == 0 and ledger.exceptAll(kept).count() == 0
+
+
+def test_each_record_is_either_counted_or_listed_as_late(spark):
+    records = feed(spark, LATE_SCENARIO)
+    output, checkpoint = fresh_dir(spark, "t-late"), fresh_dir(spark, "t-late-ck")
+    replay = Replay(records, fresh_dir(spark, "t-late-in"), 4, order_col="timestamp", cuts=hourly_cuts(4))
+    run_replayed(lambda s: order_streams.start_late_orders(s[0], output, checkpoint, {"availableNow": True}), [replay])
+    late = read_delivered(spark, output, order_streams.LATE_SCHEMA)
+    assert rows_of(late, "amount", "window_end", "max_seen_time") == [
+        (100.0, minute(10, 1), dt.datetime(2026, 3, 2, 10, 10, 30)), (1000.0, minute(10, 1), dt.datetime(2026, 3, 2, 10, 10, 30))]
+    counted = run_revenue(spark, records, "update", 4).agg(F.sum("total_gmv")).first()[0]
+    assert counted + 1100 == sum(payload["amount"] for batch in LATE_SCENARIO for payload in batch)
+
+
+def test_a_repeated_batch_lists_its_late_orders_once(spark):
+    writer = order_streams.LateOrderWriter(fresh_dir(spark, "t-late"), fresh_dir(spark, "t-late-ck"))
+    for batch_id, payloads in ((0, LATE_SCENARIO[1]), (1, LATE_SCENARIO[2]), (1, LATE_SCENARIO[2])):
+        writer(feed(spark, [payloads]), batch_id)
+    assert [row.amount for row in read_delivered(spark, writer.output, order_streams.LATE_SCHEMA).collect()] == [100.0]
+
+
+def test_a_replay_by_day_has_a_slice_for_each(spark, small_dir):
+    tables = [read_archived_topic(spark, small_dir, "order_events")]
+    days = tables[0].select(F.to_date("timestamp").alias("day")).distinct().count()
+    assert len(day_cuts(tables, "timestamp")) == days - 1
+    assert day_cuts([tables[0].where("false")], "timestamp") == []
+
+
+def test_unclicked_views_match_an_anti_join(spark, small_dir):
+    """In one slice nothing is late, so every view that the watermark has passed is listed."""
+    found = ad_streams.stream_unclicked_views(spark, small_dir, slices=1)
+    views = decode_views(read_archived_topic(spark, small_dir, AD_VIEW_TOPIC)).where("ad_id IS NOT NULL AND event_time IS NOT NULL")
+    clicks = decode_clicks(read_archived_topic(spark, small_dir, AD_CLICK_TOPIC))
+    c = clicks.select(F.col("ad_id").alias("c_ad"), F.col("event_time").alias("c_time"))
+    answered = (F.col("ad_id") == F.col("c_ad")) & F.col("c_time").between(
+        F.col("event_time"), F.col("event_time") + F.expr("INTERVAL 1 MINUTE"))
+    passed = min(views.agg(F.max("event_time")).first()[0], clicks.agg(F.max("event_time")).first()[0]) - dt.timedelta(minutes=2)
+    expected = {(row.partition, row.offset): row.event_time for row in views.join(c, answered, "left_anti").collect()}
+    rows = found.collect()
+    places = {(row.partition, row.offset) for row in rows}
+    assert len(places) == len(rows)
+    assert {place for place, time in expected.items() if time < passed} <= places <= set(expected)
