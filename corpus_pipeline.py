@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm import decontamination, near_text, packing, pseudonyms, toxicity
@@ -18,50 +18,52 @@ from shopflow.llm.queries import pseudonym_key, tokenizer_path
 from shopflow.llm.staging import stage
 from shopflow.sources.tables import read_table
 
-ROW = "row_key"
 # A benchmark item of fewer words, such as an answer, also stands in clean documents.
 LEAST_ITEM_WORDS = 5
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored key of each row, as a doc_id may be missing or repeated."""
-    return docs if ROW in docs.columns else stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+def _text_key(docs: DataFrame) -> Column:
+    """What stands for a text in the stages that filter. It needs no column of its own, so any
+    columns of ``docs`` pass, and no doc_id, which may be missing or repeated."""
+    return F.xxhash64(docs["text"])
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
-    """The texts of ``docs``, with the row's key as doc_id."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_text_key(docs).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but the rows whose key is a doc_id of ``rejected``."""
-    return docs.join(rejected.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+    """``docs`` but those whose text is one of ``rejected``; a text is judged alike in all rows."""
+    keys = rejected.select(F.col("doc_id").alias("rejected")).distinct()
+    return docs.join(keys, _text_key(docs) == keys["rejected"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove toxic documents, judged by what the labelled ones among ``docs`` teach."""
-    docs = _keyed(docs)
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_severity(_by_row(docs), model).where("toxic"))
+    return _without(docs, toxicity.score_severity(_texts(docs), model).where("toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80 % of its runs of five words: that with the
-    smallest doc_id."""
-    docs = _keyed(docs)
-    groups = near_text.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
-    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
-    return docs.join(kept, ROW, "left_semi").select(docs.columns)
+    smallest doc_id. Texts without words have no duplicates."""
+    groups = near_text.near_duplicates(_texts(docs)).where("n_shingles > 0").groupBy(
+        F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component"))
+    rows = docs.where(F.col("text").rlike(r"[^ \t-\r]")).select(F.struct("*").alias("doc"), _text_key(docs).alias("key"))
+    unnamed = F.col("doc.doc_id").isNull()
+    first = F.min(F.struct(unnamed.alias("unnamed"), "doc.doc_id", "key")).alias("first")
+    chosen = rows.join(groups, "key").groupBy("component").agg(first).select("first.key")
+    nth = F.row_number().over(Window.partitionBy("key").orderBy(unnamed, "doc.doc_id"))
+    kept = rows.join(chosen, "key", "left_semi").withColumn("nth", nth).where("nth = 1").select("doc.*")
+    return kept.unionByName(docs.where(~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold ten successive words of a benchmark item, or the whole of
     an item of five to nine words. Shorter items remove nothing."""
-    docs = _keyed(docs)
     items = read_table(spark, sf_dir, "benchmark").where(
         F.size(decontamination.words_of(F.col("text"))) >= LEAST_ITEM_WORDS)
-    return _without(docs, decontamination.find_passages(_by_row(docs), items).where("contaminated"))
+    return _without(docs, decontamination.find_passages(_texts(docs), items).where("contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
