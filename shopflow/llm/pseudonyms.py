@@ -30,6 +30,9 @@ PHONE = (r"(?<![\w+])\+(?=(?:[ .()-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:
          r"|(?<![\w.,-])(?<!\d )\((?=0[1-9](?:[ )-]{0,2}\d){7,9}(?![ -]?\d))0\d{1,4}\) ?\d{2,8}(?:[ -]\d{2,4}){0,3}(?![\w:])"
          + "".join(rf"|(?<![\w.,/-])(?<!\d )(?=0[1-9](?:{mark}?\d){{7,9}}(?!{mark}?\d))0\d{{1,4}}{mark}\d{{2,8}}(?:{mark}\d{{2,4}}){{0,3}}(?![\w:])"
                    for mark in (" ", r"\.", "-", "/")))
+# Country codes are 1, 7, certain pairs of digits, and otherwise three digits long.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+BEFORE_NATIONAL = rf"^(?:{COUNTRY}|1(?=(?:\D*\d){{10}}$))?[ .(-]*(?:0\)?[ .-]*)?"
 CARD = r"(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3\d{3}[ -]\d{6}[ -]\d{4,5})(?![\d-])"
 # The first that fits at a place counts.
 PERSONAL = (rf"(?=[\w.%+-])(?:{EMAIL})|(?=[aAkKpPsStT])(?:{SECRET}|{PASSWORD})"
@@ -110,10 +113,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0)
-    rest = F.substring(value, F.length(code) + 1, F.length(value))
-    return F.concat(code, _let(_permuted_digits("phone", key, _digits(rest)), lambda digits: _in_place(rest, digits)))
+    """The country code and a leading 0 or 1 stay. What follows is the national number, the
+    same in all written forms of a number, and so is its pseudonym."""
+    prefix = F.regexp_extract(value, BEFORE_NATIONAL, 0)
+    national = F.substring(value, F.length(prefix) + 1, F.length(value))
+    return F.concat(prefix, _let(_permuted_digits("phone", key, _digits(national)), lambda digits: _in_place(national, digits)))
 
 
 def _social(value: Column, key: str) -> Column:
@@ -167,11 +171,13 @@ def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFr
     """``documents`` with the personal data in ``column`` replaced, and everything else as
     it was: all rows, other columns, and null and empty texts.
 
-    Finds e-mail addresses, telephone, payment card and US social security numbers, IPv4
+    Raises ValueError without a ``key``. Finds e-mail addresses, telephone, payment card and US social security numbers, IPv4
     addresses, dates, passwords and access keys. Telephone numbers without a country code
     count only if written in groups, as other numbers look like them. Who holds ``key`` can recompute, and so
     recognise, pseudonyms.
     """
+    if not key:
+        raise ValueError("without a key, anyone could turn pseudonyms back")
     text = F.col(f"`{column}`")
     found = F.regexp_extract_all(text, F.lit(PERSONAL), 0)
     # The text between the matches, each followed by the pseudonym of the next one.

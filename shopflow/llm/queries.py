@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from shopflow.llm import (
 from shopflow.session import fresh_dir
 from shopflow.sources.tables import read_table
 
+PSEUDONYM_KEY = "spark.shopflow.pseudonym.key"
+log = logging.getLogger(__name__)
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The word-level BPE definition in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
@@ -32,9 +37,12 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's setting ``spark.shopflow.pseudonym.key``; without it, pseudonyms are
-    stable but anyone can recompute them."""
-    return spark.conf.get("spark.shopflow.pseudonym.key", "")
+    """The session's setting ``spark.shopflow.pseudonym.key``. Where it is unset, a random key
+    is drawn and set: its pseudonyms link documents within this session only."""
+    if not spark.conf.get(PSEUDONYM_KEY, ""):
+        log.warning("%s is unset: pseudonyms will differ from those of other sessions", PSEUDONYM_KEY)
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
