@@ -9,8 +9,10 @@ similarity 0.8 shares none of the 40 buckets with probability 1.3e-7.
 Documents with equal sets are one class, and only one of them is compared. A bucket gives
 star-shaped candidate links, from its smallest member to each other one, so their number is
 linear in the bucket's size. Where a member turns out to be unlike that centre, it may still
-be near another member; the documents of such buckets are then compared in blocks of bounded
-size, spread over tasks. So no bucket is too large, and none loses a link.
+be near another member. Members of such buckets first meet as sketches of one byte per bin,
+which tell pages that merely share boilerplate from those that may be near. Only documents
+that are connected by likely links are then compared, in blocks of bounded size that spread
+over tasks. So no bucket is too large, and none loses a link.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
@@ -32,6 +34,9 @@ BINS = BANDS * ROWS
 # Documents that must all be compared with each other do so in blocks of about so many
 # characters, a tile of so many documents by so many distinct runs of words at a time.
 BLOCK_CHARS, TILE, WIDTH = 4_000_000, 256, 16_384
+# Sketches that meet in one task, and how many standard errors below the wanted similarity
+# their agreement may lie.
+BLOCK_SKETCHES, STANDARD_ERRORS = 2_000, 6
 
 
 @lru_cache(maxsize=256)
@@ -41,8 +46,8 @@ def _borrowed_bins(attempt: int) -> np.ndarray:
             % np.uint64(BINS)).astype(np.int64)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """The bucket keys, one per band, of a set of 64-bit hashes that isn't empty."""
+def lowest_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hash in each bin of a set of 64-bit hashes that isn't empty."""
     bins = ((shingles >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(bins, prepend=np.uint64(BINS)))  # hashes come in order
     lowest = np.zeros(BINS, dtype=np.uint64)
@@ -56,6 +61,11 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         found = filled[source]
         lowest[empty[found]] = lowest[source[found]]
         empty, attempt = empty[~found], attempt + 1
+    return lowest
+
+
+def band_keys(lowest: np.ndarray) -> np.ndarray:
+    """The bucket keys, one per band."""
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in lowest.reshape(BANDS, ROWS).T:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -76,10 +86,11 @@ def _fingerprints(words: int):
                 if len(shingles):
                     key = [int(np.bitwise_xor.reduce(shingles).view(np.int64)),
                            int(mix(shingles).sum(dtype=np.uint64).view(np.int64))]
-                    rows.append((doc_id, len(shingles), key, band_keys(shingles)))
+                    lowest = lowest_hashes(shingles)
+                    rows.append((doc_id, len(shingles), key, band_keys(lowest), lowest.astype(np.uint8).tobytes()))
                 else:
-                    rows.append((doc_id, 0, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands"])
+                    rows.append((doc_id, 0, None, None, None))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
     return run
 
 
@@ -99,6 +110,31 @@ def _similarities(words: int):
     return run
 
 
+def _likely_links(percent: int):
+    """Compare the sketches of two blocks of a bucket and return links that connect whatever
+    may be near. Small sets fill few bins, so their sketches may differ more."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        ids, label, links = group["member"].to_numpy(), np.arange(len(group)), []
+        sketches = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(len(group), BINS)
+        error = np.sqrt(0.25 / np.minimum(group["n_shingles"].to_numpy(), BINS / 2))
+        for i in range(0, len(ids), TILE):
+            for j in range(0, i + 1, TILE):
+                equal = sum((sketches[i:i + TILE, None, b] == sketches[None, j:j + TILE, b] for b in range(BINS)),
+                            np.zeros((len(ids[i:i + TILE]), len(ids[j:j + TILE])), np.uint8))
+                least = percent / 100 - STANDARD_ERRORS * np.maximum(error[i:i + TILE, None], error[j:j + TILE])
+                unite(label, np.argwhere(equal >= least * BINS) + (i, j), ids, links)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return run
+
+
+def unite(label: np.ndarray, pairs: np.ndarray, ids: np.ndarray, links: list) -> None:
+    """Add to ``links`` those of ``pairs`` (of places) that join two groups of equal ``label``."""
+    while len(pairs := pairs[label[pairs[:, 0]] != label[pairs[:, 1]]]):
+        x, y = pairs[0]
+        label[label == label[x]] = label[y]
+        links.append((ids[x], ids[y]))
+
+
 def _spanning_links(words: int, percent: int):
     """Compare all documents of two blocks with each other and return links that connect
     whatever is connected there."""
@@ -124,16 +160,22 @@ def _spanning_links(words: int, percent: int):
                              np.zeros((len(sets[i:i + TILE]), len(sets[j:j + TILE])), np.float32))
                 shared = shared.astype(np.int64)
                 either = sizes[i:i + TILE, None] + sizes[None, j:j + TILE] - shared
-                for x, y in np.argwhere(shared * 100 >= either * percent) + (i, j):
-                    if label[x] != label[y]:
-                        label[label == label[x]] = label[y]
-                        links.append((ids[x], ids[y]))
+                unite(label, np.argwhere(shared * 100 >= either * percent) + (i, j), ids, links)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
 
 
-def _links(buckets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) that connect all near-duplicates in ``buckets`` (bucket, member)."""
+def _met(members: DataFrame, group: str, member: str) -> GroupedData:
+    """Rows dealt into the ``n_blocks`` of their ``group`` and grouped so that every two blocks
+    meet once."""
+    own, other = F.pmod(F.xxhash64(member), "n_blocks").cast("int"), F.col("other")
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .groupBy(group, F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
+
+
+def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that connect all near-duplicates in the buckets of ``classes``."""
+    buckets = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("member"))
     centres = (buckets.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n"))
                .where("n > 1"))
     spokes = stage(buckets.join(centres, "bucket").where("member != centre"), "spokes")
@@ -146,20 +188,20 @@ def _links(buckets: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         .withColumn("near", F.col("shared") * 100 >= F.col("either") * percent), "similarities")
 
     # Where a bucket of three or more holds a document unlike its centre, that one can
-    # still be near another member. Such buckets' documents meet in blocks.
+    # still be near another member.
     unlike = (spokes.where("n > 2")
               .join(compared.where("NOT near").select(F.col("a").alias("member"), F.col("b").alias("centre")),
-                    ["member", "centre"], "left_semi").select("bucket").distinct())
-    groups = connected_components(spokes.join(unlike, "bucket", "left_semi")
-                                  .select(F.col("member").alias("a"), F.col("centre").alias("b")))
+                    ["member", "centre"], "left_semi").groupBy("bucket")
+              .agg(F.ceil(F.first("n") / BLOCK_SKETCHES).cast("int").alias("n_blocks")))
+    sketches = classes.select(F.col("doc_id").alias("member"), "sketch", "n_shingles")
+    likely = _met(buckets.join(unlike, "bucket").join(sketches, "member"), "bucket", "member").applyInPandas(
+        _likely_links(percent), "a long, b long")
+    groups = connected_components(likely)
     members = groups.join(texts.withColumnRenamed("doc_id", "node"), "node")
     blocks = (members.groupBy("component").agg(
         F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).cast("int").alias("n_blocks")))
-    own, other = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"), F.col("other")
-    met = (members.join(blocks, "component").withColumn("own", own)
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-           .groupBy("component", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
-           .applyInPandas(_spanning_links(words, percent), "a long, b long"))
+    met = _met(members.join(blocks, "component"), "component", "node").applyInPandas(
+        _spanning_links(words, percent), "a long, b long")
     return compared.where("near").select("a", "b").unionByName(met)
 
 
@@ -175,17 +217,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     prints = stage(texts.mapInPandas(
-        _fingerprints(words), "doc_id long, n_shingles long, set_key array<long>, bands array<long>"),
+        _fingerprints(words), "doc_id long, n_shingles long, set_key array<long>, bands array<long>, sketch binary"),
         "fingerprints")
     classes = stage(prints.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
-                    .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+                    .agg(F.min(F.struct("doc_id", "bands", "n_shingles", "sketch")).alias("first"))
                     .select("set_key", "first.*"), "classes")
-    links = _links(classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("member")),
-                   texts, words, percent)
+    links = _links(classes, texts, words, percent)
     groups = classes.select("set_key", F.col("doc_id").alias("node"))
     groups = (groups.join(connected_components(links), "node", "left")
               .select("set_key", F.coalesce("component", "node").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (prints.drop("bands").join(groups, "set_key", "left")
+    return (prints.drop("bands", "sketch").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
