@@ -1,19 +1,18 @@
 """The main text of web pages.
 
-A page is read as flat blocks of text, split at every tag that starts a new line. A block is
-described by its words, the share of them inside links, the same two figures of the blocks
-before and after it, and what encloses it. A decision tree, trained on the small table
-below, tells article text from the rest.
+A page is read once, as flat blocks of text split at every tag that starts a new line. A block
+is described by its words, the share of them inside links, the same two figures of the blocks
+before and after it, the kind of its tag, what encloses it, and whether it reads like a notice.
+A decision tree, trained on the small table below, tells article text from the rest.
 
 Forms and elements named like furniture may also enclose the article itself, as pages in one
-form or in a ``content-sidebar-wrap`` do. Such wrappers are found by what they hold, and the
-page is read again as if they weren't there.
+form or in a ``content-sidebar-wrap`` do. Such wrappers are told by what they hold, and then
+don't count.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -26,131 +25,229 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Tags within a line of text; every other tag ends a block.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark "
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("script style noscript template head title iframe object svg select textarea button "
                    "canvas audio video".split())
 HEAD_TAGS = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE_TAGS = frozenset("nav footer aside form menu dialog header".split())
+# Tags that hold running text. Their end tags may be left out: the next tag of a block ends them.
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = frozenset("p blockquote pre dd dt td th figcaption caption".split())
+ENDED_BY_SAME = frozenset("li dd dt tr td th option".split())
+FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
 ARTICLE_TAGS = frozenset("article main".split())
 FURNITURE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|"
-    r"menu|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)([\s_-]|$)", re.IGNORECASE)
+    r"(^|[\s_-])(ad|ads\w*|ad(box|slot|unit|space|banner|wrap\w*|container)|advert\w*|banner|breadcrumbs?|comments?|cookies?|"
+    r"consent|disqus|footer|login|masthead|menu|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|"
+    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)([\s_-]|$)", re.IGNORECASE)
+HEADER_NAMES = re.compile(r"(^|[\s_-])header([\s_-]|$)", re.IGNORECASE)
 ARTICLE_NAMES = re.compile(r"(^|[\s_-])(article|content|entry|post|story)([\s_-]|$)", re.IGNORECASE)
-
-OTHER, ARTICLE, FURNITURE = 0, 1, 2
-COLUMNS = ("enclosed", "words", "links", "words_before", "links_before", "words_after", "links_after")
-# Labelled blocks: the seven columns above, then whether the block is article text.
+CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+UNSEEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+# What copyright lines, cookie notices and calls to sign up say.
+NOTICES = re.compile(
+    r"\u00a9|\(c\) ?\d{4}|\bcopyright\b|\ball rights reserved\b|\b(uses?|accept|our) cookies\b|\bcookie policy\b|\bprivacy policy\b|"
+    r"\bterms of (use|service)\b|\bsubscribe to\b|\bsign up\b|\bour newsletter\b|\badvertisement\b|\bsponsored\b", re.IGNORECASE)
+NOTICE_WORDS = 40
+
+# What encloses a block: nothing telling, an element named like an article, an article, or furniture.
+OTHER, NAMED, ARTICLE, FURNITURE = range(4)
+PLAIN, ITEM, TEXT, HEADING = range(4)
+COLUMNS = ("enclosed", "kind", "notice", "words", "links", "words_before", "links_before", "words_after", "links_after")
+ANY = tuple(range(4))
+WORDS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 17, 25, 40, 60, 100)
+FEW, LINE, LONG = WORDS[:2], WORDS[2:7], WORDS[7:]
+LOOSE, LINKED = (0.0, 0.1, 0.3, 0.45), (0.6, 0.8, 1.0)
+BOTH = LOOSE + LINKED
+# Labelled kinds of blocks: what encloses them, their tag, whether they are notices, words,
+# links, the links of the blocks before and after, and whether they are article text.
 LABELLED = (
-    # inside an article element: headings, short and long paragraphs, linked words
-    (1, 8, 0.0, 1, 1.0, 40, 0.0, 1), (1, 60, 0.0, 8, 0.0, 55, 0.1, 1), (1, 1, 0.0, 30, 0.0, 25, 0.0, 1),
-    (1, 2, 0.0, 1, 0.0, 1, 0.0, 1), (1, 120, 0.2, 3, 0.0, 0, 0.0, 1), (1, 5, 1.0, 80, 0.0, 60, 0.0, 1),
-    (1, 30, 0.0, 12, 0.0, 9, 0.0, 1), (1, 3, 0.0, 6, 0.5, 4, 0.0, 1), (1, 15, 0.4, 0, 0.0, 70, 0.0, 1),
-    # inside menus, footers, sidebars, adverts, forms and comments, whatever they hold
-    (2, 1, 1.0, 1, 1.0, 1, 1.0, 0), (2, 2, 1.0, 0, 0.0, 1, 1.0, 0), (2, 9, 0.0, 1, 1.0, 8, 0.0, 0),
-    (2, 45, 0.0, 50, 0.0, 40, 0.0, 0), (2, 6, 0.2, 60, 0.0, 0, 0.0, 0), (2, 80, 0.0, 3, 0.0, 5, 0.0, 0),
-    (2, 3, 0.0, 2, 0.0, 90, 0.0, 0), (2, 20, 0.5, 10, 0.6, 12, 0.4, 0), (2, 1, 0.0, 1, 0.0, 1, 0.0, 0),
-    # on pages without such hints: running text, and headings and short lines beside it
-    (0, 40, 0.0, 35, 0.0, 50, 0.0, 1), (0, 70, 0.1, 5, 0.0, 45, 0.0, 1), (0, 25, 0.0, 1, 1.0, 30, 0.1, 1),
-    (0, 6, 0.0, 2, 1.0, 60, 0.0, 1), (0, 4, 0.0, 50, 0.0, 45, 0.0, 1), (0, 18, 0.1, 20, 0.0, 3, 0.0, 1),
-    (0, 90, 0.0, 0, 0.0, 0, 0.0, 1), (0, 7, 0.0, 25, 0.0, 4, 1.0, 1), (0, 12, 0.0, 40, 0.0, 0, 0.0, 1),
-    # and there: link lists, single labels and fine print
-    (0, 2, 1.0, 2, 1.0, 2, 1.0, 0), (0, 12, 0.9, 3, 1.0, 30, 0.0, 0), (0, 30, 0.8, 40, 0.0, 20, 0.9, 0),
-    (0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 5, 0.0, 4, 0.9, 3, 0.0, 0), (0, 4, 0.0, 3, 0.0, 2, 0.0, 0),
-    (0, 8, 0.7, 60, 0.0, 5, 0.8, 0), (0, 1, 0.0, 1, 1.0, 0, 0.0, 0), (0, 6, 1.0, 45, 0.0, 50, 0.0, 0),
+    # inside an article everything is, and inside furniture nothing
+    ((ARTICLE,), ANY, (0, 1), WORDS, BOTH, BOTH, BOTH, 1), ((FURNITURE,), ANY, (0, 1), WORDS, BOTH, BOTH, BOTH, 0),
+    # elsewhere, notices, links and lists of them are not
+    ((OTHER, NAMED), ANY, (1,), WORDS, BOTH, BOTH, BOTH, 0),
+    ((OTHER, NAMED), (PLAIN, ITEM, TEXT), (0,), WORDS, LINKED, BOTH, BOTH, 0),
+    # paragraphs are, however short
+    ((OTHER, NAMED), (TEXT,), (0,), WORDS, LOOSE, BOTH, BOTH, 1),
+    # headings are where text follows, linked or not, but those of link lists are not
+    ((OTHER, NAMED), (HEADING,), (0,), WORDS, BOTH, BOTH, LOOSE, 1),
+    ((OTHER, NAMED), (HEADING,), (0,), WORDS, BOTH, BOTH, LINKED, 0),
+    # list items are, but for a menu's entry without a link
+    ((OTHER, NAMED), (ITEM,), (0,), WORDS, LOOSE, BOTH, LOOSE, 1), ((OTHER, NAMED), (ITEM,), (0,), LONG, LOOSE, BOTH, BOTH, 1),
+    ((OTHER, NAMED), (ITEM,), (0,), FEW, LOOSE, LINKED, LINKED, 0),
+    # text in other tags is if it fills a line or stands among such lines; labels are not
+    ((OTHER, NAMED), (PLAIN,), (0,), LONG, LOOSE, BOTH, BOTH, 1), ((OTHER, NAMED), (PLAIN,), (0,), LINE, LOOSE, LOOSE, LOOSE, 1),
+    ((OTHER, NAMED), (PLAIN,), (0,), LINE, LOOSE, LINKED, LINKED, 0), ((OTHER, NAMED), (PLAIN,), (0,), FEW, LOOSE, BOTH, BOTH, 0),
 )
+EXAMPLES = 400  # drawn of each labelled kind
 
 
 class Block(NamedTuple):
     text: str
-    enclosed: int
+    kind: int
+    notice: bool
     words: int
     links: float
-    wrapper: int  # the number of the outermost form or named furniture around it, or 0
+    mark: int  # the innermost telling element around it
+
+
+class Mark(NamedTuple):
+    """An element that tells what it encloses: ``kind`` is one of the values above. A header
+    inside an article belongs to it. A ``wrapper`` may turn out to enclose the article."""
+    outer: int
+    kind: int
+    header: bool = False
+    wrapper: bool = False
+
+
+class Open(NamedTuple):
+    tag: str
+    mark: int
+    hidden: bool
+    links: int
+    blocks: int  # tags of blocks open, this one included
+
+
+def kind_of(tag: str) -> int:
+    return HEADING if tag in HEADING_TAGS else TEXT if tag in TEXT_TAGS else ITEM if tag == "li" else PLAIN
 
 
 class BlockReader(HTMLParser):
-    """Collects a page's flat text blocks in ``blocks``; the elements numbered ``ignored``
-    count as no furniture."""
+    """Collects a page's flat text ``blocks`` and its telling elements, ``marks``, in time
+    that grows with the page's length, however its tags are nested or broken."""
 
-    def __init__(self, ignored: frozenset[int] = frozenset()) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, int]] = []  # tag, what it encloses in, hidden, wrapper
-        self.ignored, self.started = ignored, 0
-        self.held: dict[int, set[str]] = {}  # the tags of main parts inside each wrapper
+        self.marks = [Mark(0, OTHER)]
+        self.held: dict[int, set[str]] = {}  # the tags of main parts right inside each mark
+        self.open = [Open("", 0, False, 0, 0)]
+        self.places: dict[str, list[int]] = {}  # where each tag is open
         self.parts: list[str] = []
-        self.linked, self.in_links = 0, 0
-
-    def _enclosed(self) -> int:
-        return self.open[-1][1] if self.open else OTHER
+        self.linked = 0
+        self.kind = PLAIN
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            self.blocks.append(Block(" ".join(words), self._enclosed(), len(words), min(1.0, self.linked / len(words)),
-                                     self.open[-1][3] if self.open else 0))
+            text = " ".join(words)
+            notice = len(words) <= NOTICE_WORDS and NOTICES.search(text) is not None
+            self.blocks.append(Block(text, self.kind, notice, len(words), min(1.0, self.linked / len(words)), self.open[-1].mark))
         self.parts, self.linked = [], 0
 
+    def close_from(self, place: int) -> None:
+        for tag, *_ in self.open[place:]:
+            self.places[tag].pop()
+        del self.open[place:]
+
+    def end_open(self, tag: str) -> None:
+        """End the innermost element of a block if it is a ``tag``, with the lines open in it."""
+        places = self.places.get(tag)
+        if places and self.open[places[-1]].blocks == self.open[-1].blocks:
+            self.close_from(places[-1])
+
+    def mark_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> Mark | None:
+        outer = self.open[-1].mark
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        names = CAPITAL.sub("-", names)  # siteFooter and site-footer say the same
+        if tag in FURNITURE_TAGS:
+            return Mark(outer, FURNITURE, wrapper=tag == "form")
+        if tag == "header":
+            return Mark(outer, FURNITURE, header=True)
+        if tag in ("html", "body", *ARTICLE_TAGS) or not names:
+            return Mark(outer, ARTICLE) if tag in ARTICLE_TAGS else None
+        if FURNITURE_NAMES.search(names):
+            return Mark(outer, FURNITURE, wrapper=True)
+        if HEADER_NAMES.search(names):
+            return Mark(outer, FURNITURE, header=True, wrapper=True)
+        return Mark(outer, NAMED) if ARTICLE_NAMES.search(names) else None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in HEAD_TAGS:
             self.handle_endtag("head")  # its end tag may be left out
         if tag not in INLINE:
             self.end_block()
+            if tag not in VOID:
+                self.end_open("p")
+                if tag in ENDED_BY_SAME:
+                    self.end_open(tag)
+                self.kind = kind_of(tag)
         if tag in VOID:
             return
-        self.started += 1
-        wrapper = self.open[-1][3] if self.open else 0
-        if wrapper and tag in ("main", "article", "h1"):
-            self.held.setdefault(wrapper, set()).add(tag)
-        enclosed, hidden = self._enclosed(), tag in HIDDEN or bool(self.open and self.open[-1][2])
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        if self.started in self.ignored:
-            pass
-        elif tag in FURNITURE_TAGS and not (tag == "header" and enclosed == ARTICLE) or (
-                tag not in ("html", "body", "article", "main") and FURNITURE_NAMES.search(names)):
-            if enclosed != FURNITURE and (tag == "form" or tag not in FURNITURE_TAGS):
-                wrapper = self.started
-            enclosed = FURNITURE
-        elif enclosed == OTHER and (tag in ARTICLE_TAGS or ARTICLE_NAMES.search(names)):
-            enclosed = ARTICLE
-        if tag in INLINE and enclosed != self._enclosed():
-            self.end_block()
-        self.in_links += tag == "a"
-        self.open.append((tag, enclosed, hidden, wrapper))
+        mark, found = self.open[-1].mark, self.mark_of(tag, attrs)
+        if tag in ("main", "article", "h1"):
+            self.held.setdefault(mark, set()).add(tag)
+        if found:
+            if tag in INLINE:
+                self.end_block()
+            mark = len(self.marks)
+            self.marks.append(found)
+        unseen = tag in HIDDEN or any(name == "hidden" or name == "style" and UNSEEN.search(value or "") for name, value in attrs)
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(Open(tag, mark, self.open[-1].hidden or unseen, self.open[-1].links + (tag == "a"),
+                              self.open[-1].blocks + (tag not in INLINE)))
 
     def handle_endtag(self, tag: str) -> None:
-        place = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if place is None:
-            if tag not in INLINE:
-                self.end_block()
-            return
-        outer = self.open[place - 1][1] if place else OTHER
-        if tag not in INLINE or outer != self._enclosed():
-            self.end_block()
-            closed = self.open[place:]
-            del self.open[place:]
-        elif any(name not in INLINE for name, *_ in self.open[place:]):
+        place = self.places[tag][-1] if self.places.get(tag) else 0
+        if tag in INLINE and (not place or self.open[place].blocks != self.open[-1].blocks):
             return  # a line's tag doesn't close the blocks that began inside it
-        else:
-            closed = [self.open.pop(place)]
-        self.in_links -= sum(name == "a" for name, *_ in closed)
+        if tag not in INLINE or place and self.open[place - 1].mark != self.open[-1].mark:
+            self.end_block()
+        if place:
+            self.close_from(place)
+        if tag not in INLINE:
+            self.kind = kind_of(self.open[-1].tag)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
+        if self.open[-1].tag == "head" and data.strip():
             self.handle_endtag("head")
-        if not (self.open and self.open[-1][2]):
+        if not self.open[-1].hidden:
             self.parts.append(data)
-            if self.in_links:
+            if self.open[-1].links:
                 self.linked += len(data.split())
 
 
-def describe(blocks: list[Block]) -> np.ndarray:
+def enclosures(reader: BlockReader) -> list[int]:
+    """What the inside of each mark counts as.
+
+    A wrapper doesn't count as furniture if it holds a main element, or most of the page's
+    plain words and a main heading, or an article or most plain words while there is hardly
+    any text outside of all furniture.
+    """
+    marks = reader.marks
+    words, held = [0] * len(marks), [set(reader.held.get(i, ())) for i in range(len(marks))]
+    for block in reader.blocks:
+        words[block.mark] += round(block.words * (1 - block.links))
+    # Words inside each mark that no furniture in it holds, and whether an article has some.
+    free, has_article = list(words), [mark.kind == ARTICLE and n > 0 for mark, n in zip(marks, words, strict=True)]
+    for i in range(len(marks) - 1, 0, -1):
+        outer = marks[i].outer
+        words[outer] += words[i]
+        held[outer] |= held[i]
+        if marks[i].kind != FURNITURE:
+            free[outer] += free[i]
+            has_article[outer] |= has_article[i]
+
+    outside, article_outside, state = free[0], has_article[0], [OTHER] * len(marks)
+    for i, mark in enumerate(marks[1:], 1):
+        outer = state[mark.outer]
+        state[i] = max(mark.kind, outer)
+        if mark.kind != FURNITURE or outer == FURNITURE:
+            continue
+        most, alone = 2 * words[i] > words[0], not article_outside and 10 * outside < words[i]
+        if mark.header and outer in (NAMED, ARTICLE) or mark.wrapper and (
+                "main" in held[i] or most and "h1" in held[i] or alone and (most or "article" in held[i])):
+            state[i] = outer
+            outside, article_outside = outside + free[i], article_outside or has_article[i]
+    return state
+
+
+def describe(reader: BlockReader) -> np.ndarray:
     """One row of ``COLUMNS`` for each block."""
+    state, blocks = enclosures(reader), reader.blocks
     own = np.array([(0, 0), *((b.words, b.links) for b in blocks), (0, 0)], dtype=np.float64)
-    return np.hstack([[[b.enclosed] for b in blocks], own[1:-1], own[:-2], own[2:]])
+    return np.hstack([[[state[b.mark], b.kind, b.notice] for b in blocks], own[1:-1], own[:-2], own[2:]])
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray):
@@ -173,7 +270,13 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray):
 
 @lru_cache(maxsize=1)
 def article_tree():
-    table = np.array(LABELLED, dtype=np.float64)
+    """The tree that examples of the labelled kinds teach, with any words around them."""
+    draw = np.random.default_rng(0)
+    rows = []
+    for enclosed, kind, notice, words, links, links_before, links_after, label in LABELLED:
+        columns = (enclosed, kind, notice, words, links, WORDS, links_before, WORDS, links_after, (label,))
+        rows.append(np.stack([draw.choice(values, EXAMPLES) for values in columns], axis=1))
+    table = np.concatenate(rows).astype(np.float64)
     return grow_tree(table[:, :-1], table[:, -1])
 
 
@@ -187,39 +290,16 @@ def classify(rows: np.ndarray, tree) -> np.ndarray:
     return found
 
 
-def page_wrappers(reader: BlockReader, chosen: np.ndarray) -> set[int]:
-    """The forms and named elements around the page's main part: those that hold a main
-    element, or most words and a main heading, or an article or most words while there is
-    hardly any article text (the ``chosen`` blocks) outside."""
-    sizes = Counter()
-    for block in reader.blocks:
-        sizes[block.wrapper] += block.words
-    outside = [block for block, keep in zip(reader.blocks, chosen, strict=True) if keep]
-    has_article, words = any(block.enclosed == ARTICLE for block in outside), sum(block.words for block in outside)
-    found = set()
-    for wrapper, size in sizes.items():
-        held, most = reader.held.get(wrapper, ()), 2 * size > sizes.total()
-        alone = not has_article and 10 * words < size
-        if wrapper and ("main" in held or most and "h1" in held or alone and (most or "article" in held)):
-            found.add(wrapper)
-    return found
-
-
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by single spaces; white space inside them is one space."""
-    ignored = frozenset()
-    while True:
-        reader = BlockReader(ignored)
-        reader.feed(html or "")
-        reader.close()
-        reader.end_block()
-        if not reader.blocks:
-            return ""
-        chosen = classify(describe(reader.blocks), article_tree())
-        wrappers = page_wrappers(reader, chosen)
-        if not wrappers:
-            return " ".join(block.text for block, keep in zip(reader.blocks, chosen, strict=True) if keep)
-        ignored |= wrappers
+    reader = BlockReader()
+    reader.feed(html or "")
+    reader.close()
+    reader.end_block()
+    if not reader.blocks:
+        return ""
+    chosen = classify(describe(reader), article_tree())
+    return " ".join(block.text for block, keep in zip(reader.blocks, chosen, strict=True) if keep)
 
 
 @F.pandas_udf(StringType())
