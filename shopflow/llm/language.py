@@ -19,6 +19,9 @@ from shopflow.llm.hashing import mix
 from shopflow.llm.sampling import first_per_label
 
 DOCS_PER_LANGUAGE = 500
+# A language must have at least one in so many labelled documents; rarer ones are mostly typing
+# errors, and the model has a row for each language.
+LEAST_SHARE = 1000
 SIZES = (1, 2, 3)
 BUCKETS = 1 << 14
 SMOOTHING = 0.5
@@ -66,10 +69,15 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Learn from ``documents`` (doc_id, text, lang); rows without text or lang don't count.
 
-    Returns the languages in order and, for each, the log-probabilities of the buckets and,
+    Languages with less than one in ``LEAST_SHARE`` labelled documents are not learned, so
+    there are as many at most. Returns the languages in order and, for each, the log-probabilities of the buckets and,
     last, of the language itself.
     """
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
+    sizes = labelled.groupBy("lang").count()
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    common = sizes.where(F.col("count") * LEAST_SHARE >= total).select("lang")
+    labelled = labelled.join(F.broadcast(common), "lang", "left_semi")
     chosen = first_per_label(labelled.select("doc_id", "lang"), "lang", [F.xxhash64("doc_id"), F.col("doc_id")],
                              docs_per_language).select("doc_id").distinct()
     counted = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")

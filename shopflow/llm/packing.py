@@ -131,7 +131,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
     counts = {row.length: row.n for row in per_part.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = spark.sparkContext.broadcast(plan_bins(counts, capacity))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return (pieces.join(ranks, ["length", "part"])
+    # There are as many ranks as lengths in all parts, too many to broadcast from a large corpus.
+    return (pieces.join(ranks.hint("merge"), ["length", "part"])
             .select(*columns, (F.col("before") + F.col("nth")).alias("rank"))
             .mapInPandas(_places(plan), "doc_id long, piece int, start long, length long, "
                          "ids_crc32 long, sequence_id long, offset long"))
