@@ -1,12 +1,17 @@
 """Near-duplicate embeddings by sorted random projections.
 
-Each pass draws its own random hyperplanes and sorts the vectors of a label by the sides on
-which they lie, bit by bit. Similar vectors mostly lie on the same sides, so they come
-close to each other in some pass; each vector is compared with the ``NEIGHBOURS`` before it.
-Confirmed pairs of all passes are united into groups. The denser a label, the more passes a
-pair needs, so each label gets further passes until ``PASSES`` in a row unite nothing. How many links a vector has is then
-counted within its group, in blocks of bounded size, as a dense group has more links than
-any window holds. Equal vectors are compared once.
+Each pass sorts the vectors of a label by a row of random hashes: of some random directions,
+the one along which a vector lies farthest from the label's centre. Similar vectors mostly
+agree, so they come close to each other in some pass; each vector is compared with the
+``NEIGHBOURS`` before it. Confirmed pairs of all passes are united into groups.
+
+The denser a label, the more passes a pair needs. How many is measured: some vectors of
+each label get a planted neighbour, just near enough to be linked. A label gets further
+passes until ``PASSES`` in a row neither unite anything nor find a planted neighbour, so a
+label with a single near pair is searched as long as one with many.
+
+How many links a vector has is then counted within its group, in blocks of bounded size, as
+a dense group has more links than any window holds. Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -19,11 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
+from shopflow.llm.sampling import first_per_label
 from shopflow.llm.staging import stage
 
 PASSES = 16
-BITS = 62
+# Hashes in a sorting key, and random directions that each chooses from.
+HASHES, DIRECTIONS = 12, 16
 NEIGHBOURS = 40
+# Vectors that tell a label's centre and get a planted neighbour. Smaller labels need none,
+# as all their vectors are compared.
+SAMPLE = 40
 BLOCK = 2000
 
 
@@ -33,34 +43,61 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _samples(min_cosine: float):
+    """The centre of a label's sample, and a vector just within ``min_cosine`` of each in it."""
+    cosine = min(1.0, min_cosine + 1e-9)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        units = _units(rows["vector"])
+        aside = np.random.default_rng(units.shape[1]).standard_normal(units.shape)
+        aside -= np.einsum("ij,ij->i", aside, units)[:, None] * units
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        planted = cosine * units + np.sqrt(1 - cosine ** 2) * aside
+        full = len(rows) >= SAMPLE
+        return pd.DataFrame({"label": rows["label"].iloc[:1], "centre": [units.mean(axis=0)], "planted": [
+            [{"node": n, "vector": v} for n, v in zip(rows["node"], planted, strict=True)] if full else []]})
+    return run
+
+
 def _sorting_keys(turns: range):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, own in batch.groupby(batch["vector"].map(len)):
-                units = _units(own["vector"])
+                offsets = _units(own["vector"]) - np.stack(own["centre"].to_numpy())
                 keys = np.empty((len(own), len(turns)), dtype=np.int64)
                 for place, turn in enumerate(turns):
-                    planes = np.random.default_rng((turn, size)).standard_normal((size, BITS))
-                    keys[:, place] = (units @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))
-                yield own.assign(size=size, keys=list(keys))
+                    directions = np.random.default_rng((turn, size)).standard_normal((size, HASHES * DIRECTIONS))
+                    along = (offsets @ directions).reshape(len(own), HASHES, DIRECTIONS)
+                    farthest = np.abs(along).argmax(axis=2)
+                    ahead = np.take_along_axis(along, farthest[:, :, None], axis=2)[:, :, 0] > 0
+                    keys[:, place] = (2 * farthest + ahead) @ (2 * DIRECTIONS) ** np.arange(HASHES, dtype=np.int64)
+                yield own.drop(columns="centre").assign(keys=list(keys))
     return run
 
 
 def _neighbours(min_cosine: float):
-    """Compare each row with those before it; rows come sorted."""
+    """Compare each row with those before it; rows come sorted.
+
+    A planted neighbour found near its vector, or near one of the same component, is
+    returned as a link of that vector with itself.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
         for batch in batches:
             rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
             before = rows.tail(NEIGHBOURS)
-            for _, own in rows.groupby(["turn", "label", "size"]):
-                units, ids, links = _units(own["vector"]), own["node"].to_numpy(), []
-                label = pd.factorize(own["component"])[0]
+            for _, own in rows.groupby(["turn", "label"]):
+                units, ids, planted, links = _units(own["vector"]), own["node"].to_numpy(), own["planted"].to_numpy(), []
+                component = pd.factorize(own["component"])[0]
                 for shift in range(1, min(NEIGHBOURS, len(own) - 1) + 1):
                     near = np.flatnonzero(np.einsum("ij,ij->i", units[shift:], units[:-shift]) >= min_cosine)
-                    for i in near[label[near] != label[near + shift]]:
-                        if label[i] != label[i + shift]:  # links that connect are enough here
-                            label[label == label[i]] = label[i + shift]
+                    same = component[near] == component[near + shift]
+                    for i in near[same & (planted[near] != planted[near + shift])]:
+                        vector = ids[i] if planted[i] else ids[i + shift]
+                        links.append((vector, vector))
+                    for i in near[~same & ~planted[near] & ~planted[near + shift]]:
+                        if component[i] != component[i + shift]:  # links that connect are enough here
+                            component[component == component[i]] = component[i + shift]
                             links.append((ids[i], ids[i + shift]))
                 yield pd.DataFrame(links, columns=["a", "b"], dtype="int64").assign(label=own["label"].iloc[0])
     return run
@@ -68,27 +105,39 @@ def _neighbours(min_cosine: float):
 
 def _uniting_links(rows: DataFrame, min_cosine: float, turns: range) -> DataFrame:
     """Links (a, b, label) that the passes ``turns`` find between different components of
-    ``rows`` (node, label, vector, component)."""
-    keyed = rows.mapInPandas(_sorting_keys(turns), "node long, label long, vector array<double>, component long, "
-                             "size int, keys array<long>")
-    order = ["turn", "label", "size", "key", "node"]
-    return (keyed.select("node", "label", "vector", "component", "size", F.posexplode("keys").alias("turn", "key"))
+    ``rows`` (node, label, vector, planted, component, centre), and planted neighbours."""
+    columns = "node long, label long, vector array<double>, planted boolean, component long"
+    keyed = rows.select("node", "label", "vector", "planted", "component", "centre").mapInPandas(
+        _sorting_keys(turns), f"{columns}, keys array<long>")
+    order = ["turn", "label", "key", "node"]
+    return (keyed.select("node", "label", "vector", "planted", "component", F.posexplode("keys").alias("turn", "key"))
             .repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInPandas(_neighbours(min_cosine), "a long, b long, label long"))
 
 
 def _groups(classes: DataFrame, min_cosine: float, passes: int) -> DataFrame:
     """The component of each node of ``classes`` (node, label, vector) that has a link."""
-    classes = classes.select("node", F.xxhash64("label").alias("label"), "vector")
+    # Vectors of different lengths are never compared, so they count as different labels.
+    classes = classes.select("node", F.xxhash64("label", F.size("vector")).alias("label"), "vector")
+    samples = stage(first_per_label(classes, "label", [F.xxhash64("node"), F.col("node")], SAMPLE).groupBy("label")
+                    .applyInPandas(_samples(min_cosine), "label long, centre array<double>, "
+                                   "planted array<struct<node:long,vector:array<double>>>"), "vector-samples")
+    planted = samples.select("label", F.inline("planted")).select("node", "label", "vector")
     groups = classes.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
-    rows, first = classes.withColumn("component", F.col("node")), 0
+    centres, first = samples.select("label", "centre"), 0
     while True:
+        rows = (classes.withColumn("planted", F.lit(False)).unionByName(planted.withColumn("planted", F.lit(True)))
+                .join(centres, "label").join(groups, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
         found = stage(_uniting_links(rows, min_cosine, range(first, first + passes)), "vector-links")
         if found.isEmpty():
             return groups
-        groups = stage(connected_components(found.select("a", "b").unionByName(groups.toDF("a", "b"))), "vector-groups")
-        rows = (classes.join(found.select("label").distinct(), "label", "left_semi").join(groups, "node", "left")
-                .select("node", "label", "vector", F.coalesce("component", "node").alias("component")))
+        links = found.where("a != b").select("a", "b")
+        if not links.isEmpty():
+            groups = stage(connected_components(links.unionByName(groups.toDF("a", "b"))), "vector-groups")
+        centres = centres.join(found.select("label").distinct(), "label", "left_semi")
+        planted = stage(planted.join(found.where("a = b").select(F.col("a").alias("node"), "label"),
+                                     ["node", "label"], "left_anti"), "planted-vectors")
         first += passes
 
 
@@ -114,7 +163,7 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.98, passes: int =
     vec_id reachable over links, itself included) and kept (it is that row). Vectors that
     are null, empty or zero, or hold null or non-finite values, and rows without a label or
     vec_id are linked with nothing; so are vectors of different lengths. A label is done
-    when ``passes`` passes in a row unite none of its vectors.
+    when ``passes`` passes in a row find nothing new in it, planted neighbours included.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.coalesce(
