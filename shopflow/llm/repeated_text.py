@@ -6,8 +6,12 @@ strings have equal anchors at the same place, so only texts around a shared anch
 be compared. The starts that have an anchor in common form a stretch; equal stretches are
 repeated as a whole, and one of them stands for all. Stretches that share an anchor but
 differ are sorted by suffixes, where repeated strings are neighbours whose common prefix
-has ``LENGTH`` bytes. Where too many stretches share an anchor for one task, their strings
-are counted by hash instead, which spreads them over tasks.
+has ``LENGTH`` bytes.
+
+Where too many stretches share an anchor for one task, each is split by where its strings
+start. The strings of a part share more bytes around the anchor, and these take the anchor's
+place, so that stretches which differ there part ways. Parts of a single string are equal
+if they still share an anchor, so splitting always ends.
 """
 
 from __future__ import annotations
@@ -25,11 +29,13 @@ from shopflow.llm.suffix_sorting import sort_suffixes
 
 LENGTH, GRAM = 400, 64
 # Stretches sorted in one go, in bytes, and the most that one anchor may bring.
-SORTED_BYTES, MOST_STRETCHES = 400_000, 5_000
+SORTED_BYTES, MOST_STRETCHES = 400_000, 1_000
+# Parts into which the stretches of an anchor with more are split at a time.
+PARTS = 8
 
 
-def _encoded(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
+def _encoded(text: str | bytes | None) -> bytes:
+    return text if isinstance(text, bytes) else (text or "").encode("utf-8", "replace")
 
 
 def anchors(prefix: np.ndarray, length: int, gram: int) -> np.ndarray:
@@ -48,8 +54,13 @@ def anchors(prefix: np.ndarray, length: int, gram: int) -> np.ndarray:
     return (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _stretches(length: int, gram: int):
-    """Runs of starts with the same anchor: their place, the anchor's and the bytes' hash."""
+def _stretches(length: int, gram: int, width: int):
+    """Runs of starts with the same anchor: their place, the anchor's and the bytes' hash.
+
+    Runs are split where the distance to the anchor reaches a multiple of ``width``. The
+    bytes that strings at all distances of such a part share are hashed as its anchor; these
+    are the anchor alone if ``width`` covers all distances, and the whole string if it is 1.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             columns = {"doc": [], "first": [], "n_starts": [], "anchor": [], "stretch": []}
@@ -59,9 +70,11 @@ def _stretches(length: int, gram: int):
                     continue
                 prefix = prefix_hashes(data)
                 anchor = anchors(prefix, length, gram)
-                first = np.flatnonzero(np.diff(anchor, prepend=-1))
-                n_starts, at = np.diff(first, append=len(anchor)), anchor[first]
-                own = (np.full(len(first), doc), first, n_starts, range_hashes(prefix, at, at + gram),
+                part = (anchor - np.arange(len(anchor))) // width
+                first = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+                n_starts, at, nearest = np.diff(first, append=len(anchor)), anchor[first], part[first] * width
+                farthest = np.minimum(nearest + width - 1, length - gram)
+                own = (np.full(len(first), doc), first, n_starts, range_hashes(prefix, at - nearest, at - farthest + length),
                        range_hashes(prefix, first, first + n_starts + length - 1))
                 for column, values in zip(columns.values(), own, strict=True):
                     column.append(values.astype(np.int64))
@@ -130,18 +143,6 @@ def _sorted_runs(length: int):
     return run
 
 
-def _strings(length: int):
-    """The hash of each string of the stretches."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for stretch, data in zip(batch["stretch"], batch["data"], strict=True):
-                starts = np.arange(len(data) - length + 1)
-                prefix = prefix_hashes(np.frombuffer(data, dtype=np.uint8))
-                yield pd.DataFrame({"stretch": stretch, "start": starts,
-                                    "string": range_hashes(prefix, starts, starts + length).view(np.int64)})
-    return run
-
-
 def _removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -160,17 +161,9 @@ def _removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """Remove every byte that a repeated string of ``length`` bytes covers, all its
-    occurrences included, from ``documents`` (doc_id, text).
-
-    Texts count as UTF-8 bytes; strings don't reach across documents and are judged on the
-    input. Returns per row: doc_id, n_bytes, n_removed, n_spans (the removed runs) and kept,
-    the bytes left. Null texts count as empty, and texts shorter than ``length`` stay. Rows
-    that repeat others are copies of them like any other text.
-    """
-    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
-    found = stage(texts.mapInPandas(_stretches(length, gram),
+def _repeated_runs(texts: DataFrame, length: int, gram: int, width: int) -> DataFrame:
+    """The bytes that repeated strings cover in ``texts`` (doc, text), as runs of each doc."""
+    found = stage(texts.mapInPandas(_stretches(length, gram, width),
                                     "doc long, first int, n_starts int, anchor long, stretch long"), "stretches")
     # One of each stretch; where an anchor has several, they are compared.
     distinct = stage(found.groupBy("anchor", "stretch").agg(
@@ -183,14 +176,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
                 .mapInPandas(_cut(length), "anchor long, stretch long, n_stretches long, data binary"), "cut-stretches")
 
     runs_type = "array<struct<start:int,end:int>>"
-    by_sorting = (cut.where(F.col("n_stretches") <= MOST_STRETCHES).repartition("anchor").sortWithinPartitions("anchor")
-                  .select("anchor", "stretch", "data").mapInPandas(_sorted_runs(length), f"stretch long, runs {runs_type}"))
-    strings = cut.where(F.col("n_stretches") > MOST_STRETCHES).mapInPandas(
-        _strings(length), "stretch long, start int, string long")
-    repeated = strings.groupBy("string").count().where("count > 1")
-    by_counting = (strings.join(repeated, "string").groupBy("stretch")
-                   .agg(F.collect_list(F.struct("start", (F.col("start") + length).alias("end"))).alias("runs")))
-    runs = stage(by_sorting.unionByName(by_counting).where(F.size("runs") > 0), "runs")
+    runs = (cut.where(F.col("n_stretches") <= MOST_STRETCHES).repartition("anchor").sortWithinPartitions("anchor")
+            .select("anchor", "stretch", "data").mapInPandas(_sorted_runs(length), f"stretch long, runs {runs_type}"))
+    many = cut.where(F.col("n_stretches") > MOST_STRETCHES).select(F.col("stretch").alias("doc"), F.col("data").alias("text"))
+    if not many.isEmpty():
+        runs = runs.unionByName(_repeated_runs(many, length, gram, max(1, width // PARTS)).withColumnRenamed("doc", "stretch"))
+    runs = stage(runs.where(F.size("runs") > 0), "runs")
 
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("n_starts") + length - 1).alias("end")))
     # One written table of what to remove: a stretch with many places meets one join alone,
@@ -198,9 +189,22 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
     copied = distinct.where("copies > 1").select("stretch", F.lit(True).alias("copied"), F.lit(None).cast(runs_type).alias("runs"))
     marked = stage(copied.unionByName(runs.withColumn("copied", F.lit(False))).groupBy("stretch")
                    .agg(F.max("copied").alias("copied"), F.max("runs").alias("runs")), "marked-stretches")
-    per_doc = (found.join(marked, "stretch").withColumn("runs", F.when(F.col("copied"), whole).otherwise(F.col("runs")))
-               .select("doc", F.transform("runs", lambda run: F.struct(
-                   (run["start"] + F.col("first")).alias("start"), (run["end"] + F.col("first")).alias("end"))).alias("runs"))
-               .groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs")))
-    return texts.join(per_doc, "doc", "left").select("doc_id", "text", "runs").mapInPandas(
+    return (found.join(marked, "stretch").withColumn("runs", F.when(F.col("copied"), whole).otherwise(F.col("runs")))
+            .select("doc", F.transform("runs", lambda run: F.struct(
+                (run["start"] + F.col("first")).alias("start"), (run["end"] + F.col("first")).alias("end"))).alias("runs"))
+            .groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+
+
+def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """Remove every byte that a repeated string of ``length`` bytes covers, all its
+    occurrences included, from ``documents`` (doc_id, text).
+
+    Texts count as UTF-8 bytes; strings don't reach across documents and are judged on the
+    input. Returns per row: doc_id, n_bytes, n_removed, n_spans (the removed runs) and kept,
+    the bytes left. Null texts count as empty, and texts shorter than ``length`` stay. Rows
+    that repeat others are copies of them like any other text.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
+    runs = _repeated_runs(texts.select("doc", "text"), length, gram, length - gram + 1)
+    return texts.join(runs, "doc", "left").select("doc_id", "text", "runs").mapInPandas(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
