@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,13 @@ SALT_BUCKETS = 32
 HOT_SHARE = 0.01
 
 
+def _span(time: Column, within: str) -> Column:
+    """The number of the time span that ``time`` lies in. Spans are an eighth longer than
+    ``within``, as a day can have 25 hours."""
+    length = F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {within})")
+    return F.floor(F.unix_micros(time) / F.greatest(length + F.floor(length / 8), F.lit(1)))
+
+
 def frequent_ads(view_records: DataFrame, share: float = HOT_SHARE) -> list[str]:
     """The ads that draw at least ``share`` of the archived views, at most 1 / ``share``."""
     counts = decode_views(view_records).where("ad_id IS NOT NULL").groupBy("ad_id").count()
@@ -42,26 +49,34 @@ def join_clicks(view_records: DataFrame, click_records: DataFrame, how: str = "i
     Spark evicts views once no later click can reach them and clicks once no later view
     can, so state stays bounded by the watermark and the interval.
 
-    Join state is keyed by ad, and a few ads draw most views. Each view of one of the
-    ``hot_ads`` therefore gets one of ``salt_buckets`` salts at random, and each click on
+    Join state is keyed by ad and by a time span a little longer than ``within``. Each click
+    is kept for its own span and for the one before, so a view meets only the clicks of about
+    two spans, and meets each of them once, however much of the feed one micro-batch holds.
+
+    One ad can still draw many views within one span. Each view of one of the ``hot_ads``
+    therefore gets one of ``salt_buckets`` salts at random, and each click on
     it is copied to every salt: a pair still meets exactly once (under the view's salt),
     while the ad's state and work spread over ``salt_buckets`` partitions. Other ads have
-    one salt. Both settings must stay the same for the life of a checkpoint, or clicks
-    miss views kept under salts of before.
+    one salt. These settings and ``within`` must stay the same for the life of a checkpoint,
+    or clicks miss views kept under other keys.
     """
     hot = F.col("ad_id").isin(list(hot_ads))
     views = (decode_views(view_records)
              .where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
              .select("partition", "offset", "ad_id", F.col("event_time").alias("view_time"),
+                     _span(F.col("event_time"), within).alias("view_span"),
                      F.when(hot, F.floor(F.rand() * salt_buckets).cast("int")).otherwise(0).alias("view_salt"))
              .withWatermark("view_time", delay))
+    click_span = _span(F.col("event_time"), within)
     clicks = (decode_clicks(click_records)
               .where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
-              .select(F.col("ad_id").alias("click_ad_id"), F.col("event_time").alias("click_time"),
+              .withColumn("click_span", F.explode(F.array(click_span, click_span - 1)))
+              .select(F.col("ad_id").alias("click_ad_id"), F.col("event_time").alias("click_time"), "click_span",
                       F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                                 .otherwise(F.array(F.lit(0)))).alias("click_salt"))
               .withWatermark("click_time", delay))
     condition = ((F.col("ad_id") == F.col("click_ad_id"))
+                 & (F.col("view_span") == F.col("click_span"))
                  & (F.col("view_salt") == F.col("click_salt"))
                  & (F.col("click_time") >= F.col("view_time"))
                  & (F.col("click_time") <= F.col("view_time") + F.expr(f"INTERVAL {within}")))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.plans import orders as order_jobs
@@ -196,6 +198,22 @@ def test_attribution_over_slices_finds_every_pair_in_time(spark):
     assert streamed.exceptAll(pairs).count() == 0 and pairs.exceptAll(streamed).count() == 0
 
 
+@pytest.mark.parametrize("within", ["1 minute", "90 seconds", "0 seconds"])
+def test_views_only_meet_clicks_of_about_the_same_time(spark, within):
+    """The join finds every pair, but its keys keep events of other times apart."""
+    def events(kind, seconds):
+        return [[{"type": kind, "ad_id": "a", "timestamp": str(dt.datetime(2026, 3, 2, 10) + dt.timedelta(seconds=s))}
+                 for s in seconds]]
+
+    views = feed(spark, events("ad_view", range(0, 3600, 20)), AD_VIEW_TOPIC)
+    clicks = feed(spark, events("ad_click", range(0, 3600, 30)), AD_CLICK_TOPIC)
+    joined = ad_streams.join_clicks(views, clicks, within=within)
+    length = {"1 minute": 60, "90 seconds": 90, "0 seconds": 0}[within]
+    assert joined.count() == sum(0 <= c - v <= length for v in range(0, 3600, 20) for c in range(0, 3600, 30))
+    keys = re.search(r"Join \[([^]]*)\]", joined._jdf.queryExecution().executedPlan().toString()).group(1)
+    assert "view_span" in keys
+
+
 def test_replay_slices_hold_similar_shares_and_each_row_once(spark):
     """One stray value far from the rest doesn't empty the other slices."""
     data = spark.createDataFrame([(i,) for i in [*range(100), 10**15, None]], "n bigint")
