@@ -29,12 +29,15 @@ def _span(time: Column, within: str) -> Column:
     return F.floor(F.unix_micros(time) / F.greatest(length + F.floor(length / 8), F.lit(1)))
 
 
-def frequent_ads(view_records: DataFrame, share: float = HOT_SHARE) -> list[str]:
-    """The ads that draw at least ``share`` of the archived views, at most 1 / ``share``."""
-    counts = decode_views(view_records).where("ad_id IS NOT NULL").groupBy("ad_id").count()
+def frequent_ads(view_records: DataFrame, share: float = HOT_SHARE, within: str | None = None) -> list[str]:
+    """The ads that draw at least ``share`` of the archived views, at most 1 / ``share``. With
+    ``within``, an ad must draw them in a single time span of about that length."""
+    views = decode_views(view_records).where("ad_id IS NOT NULL")
+    span = F.lit(0) if within is None else _span(F.col("event_time"), within)
+    counts = views.groupBy("ad_id", span.alias("span")).count()
     total = counts.agg(F.sum("count").alias("total"))
     hot = counts.join(F.broadcast(total), F.col("count") >= F.col("total") * share)
-    return sorted(row.ad_id for row in hot.select("ad_id").collect())
+    return sorted({row.ad_id for row in hot.select("ad_id").collect()})
 
 
 def join_clicks(view_records: DataFrame, click_records: DataFrame, how: str = "inner", within: str = "1 minute",
@@ -115,7 +118,7 @@ def _ad_job(spark: SparkSession, base_dir: str | None, label: str, start_job: Ca
     feeds = topic_feeds(spark, base_dir, [AD_VIEW_TOPIC, AD_CLICK_TOPIC], bootstrap_servers, slices,
                         label, max_offsets_per_trigger=max_offsets_per_trigger)
     if hot_ads is None:
-        hot_ads = frequent_ads(feeds.replays[0].data) if feeds.replays else ()
+        hot_ads = frequent_ads(feeds.replays[0].data, within=within) if feeds.replays else ()
 
     def start(streams: Sequence[DataFrame], trigger: dict) -> StreamingQuery:
         return start_job(streams[0], streams[1], output, checkpoint, trigger, within, delay,
@@ -139,7 +142,8 @@ def stream_ad_attribution(spark: SparkSession, base_dir: str | None = None,
     the ad_views and ad_clicks streams. Returns the pairs appended so far.
 
     ``hot_ads`` names the ads whose state is spread over many partitions. Without it, a
-    replay takes those that are frequent in the archive, and a live run takes none.
+    replay takes those that are frequent in one time span of the archive, and a live run
+    takes none.
     """
     return _ad_job(spark, base_dir, "ad_attribution", start_attribution, PAIR_SCHEMA, bootstrap_servers, output,
                    checkpoint, slices, within, delay, trigger_interval, state_partitions, timeout_seconds,

@@ -212,6 +212,9 @@ def test_views_only_meet_clicks_of_about_the_same_time(spark, within):
     assert joined.count() == sum(0 <= c - v <= length for v in range(0, 3600, 20) for c in range(0, 3600, 30))
     keys = re.search(r"Join \[([^]]*)\]", joined._jdf.queryExecution().executedPlan().toString()).group(1)
     assert "view_span" in keys
+    # The ad has all views, but never a tenth of them in one span.
+    assert ad_streams.frequent_ads(views, 0.1) == ["a"]
+    assert ad_streams.frequent_ads(views, 0.1, within) == []
 
 
 def test_replay_slices_hold_similar_shares_and_each_row_once(spark):
