op4_benchmark_passages: find passages without shuffling the texts

Symptom: The search for benchmark passages shuffled more than twice as many bytes as it read, 1289 MB for 0.51 GB of documents.
Evidence: Documents with a first hit were picked by a join on their id and text hash, which sent every text through the shuffle; that stage and the scan before it took nearly all of the CPU time.
Fix: Where the benchmark's hashes fit a broadcast, whole windows are now hashed around each hit in the task that reads the text, so one scan does both steps and only places and hashes leave it. A benchmark of over two million hashes is searched as before; its speed was not measured.
Effect: at 0.6 GB of input CPU 351 -> 274 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 68 -> 106 MB; at 6 GB of input CPU 2746 -> 1033 s, shuffle 14.92 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 6.21 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 114 -> 88 MB; with hot keys, at 0.6 GB of input CPU 265 -> 219 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 68 -> 103 MB.

@@ -3,8 +3,9 @@
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII; A-Z
 count as lower case. A benchmark item's windows are its runs of ``WINDOW`` words; a shorter
 item is one window. The documents are scanned first for halves of windows at every few
-words only, which no window can slip through, against a set of hashes that is broadcast if
-it is small. Documents with such a hit are then compared window by window.
+words only, which no window can slip through, against a set of hashes. Around each hit the
+whole windows are then compared. If the set is small enough to be broadcast, both happen
+where a document is read, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from shopflow.llm.staging import stage
 WINDOW = 10
 # Hashes that every executor can hold; a larger benchmark is joined by shuffling.
 BROADCAST_ROWS = 2_000_000
+KEYS = ("doc_id", "text_key")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,6 +46,47 @@ def _bounded(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def _spots_in_place(worded: DataFrame, probes: DataFrame, sizes: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Each text's n_words, and the runs of ``sizes`` words around every occurring probe. These are
+    hashed in the task that reads the text, so that no text is shuffled.
+
+    ``probes`` must fit a broadcast: any other join would move the words along with every probe.
+    """
+    size, at, start = F.col("size"), F.col("at"), F.col("start")
+    half = F.floor((size + 1) / 2).cast("int")
+    ats = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - half, size - half + 1))
+    starts = F.when(F.col("hit"), F.sequence(F.greatest(F.lit(0), at - size + half), F.least(at, F.size("words") - size)))
+    spotted = stage(
+        worded.select("*", F.explode_outer(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size"))
+        .select("*", F.explode_outer(ats).alias("at"))
+        .withColumn("probe", F.when(at.isNotNull(), F.xxhash64(F.slice("words", at + 1, half))))
+        .join(F.broadcast(probes.withColumn("hit", F.lit(True))), "probe", "left")
+        .select("*", F.explode_outer(starts).alias("start"))
+        .where(start.isNotNull() | (F.coalesce(at, F.lit(0)) == 0))
+        .select(*KEYS, F.size("words").cast("long").alias("n_words"), (start + 1).alias("start"), (start + size).alias("end"),
+                F.when(start.isNotNull(), F.xxhash64(F.slice("words", start + 1, size))).alias("window")), "spotted")
+    return (spotted.groupBy(*KEYS).agg(F.max("n_words").alias("n_words")),
+            spotted.where("window IS NOT NULL").drop("n_words"))
+
+
+def _spots_by_shuffle(worded: DataFrame, probes: DataFrame, sizes: list[int]) -> tuple[DataFrame, DataFrame]:
+    """As ``_spots_in_place``, for any number of probes: a shuffle of hashes tells which texts
+    hold one, and these return all their runs."""
+    halves = {n: (n + 1) // 2 for n in sizes}
+    no_probes = F.array().cast("array<bigint>")
+    own = F.flatten(F.array(no_probes, *(F.coalesce(_runs(F.col("words"), half, n - half + 1), no_probes)
+                                         for n, half in halves.items())))
+    scanned = stage(worded.select(*KEYS, F.size("words").cast("long").alias("n_words"), F.explode_outer(own).alias("probe"))
+                    .join(probes.withColumn("hit", F.lit(True)), "probe", "left")
+                    .groupBy(*KEYS).agg(F.max("n_words").alias("n_words"), F.max("hit").alias("hit")), "scanned")
+    suspects = scanned.where("hit").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    no_spots = F.array().cast("array<struct<start:int,end:int,window:bigint>>")
+    spots = F.flatten(F.array(no_spots, *(F.coalesce(_spots(F.col("words"), n), no_spots) for n in sizes)))
+    found = (worded.join(suspects, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
+             .select(*KEYS, F.explode(spots).alias("spot")).select(*KEYS, "spot.*"))
+    return scanned.drop("hit"), found
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Report benchmark windows in ``documents`` (doc_id, text) from ``benchmark`` (item_id, text).
 
@@ -59,28 +102,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "item_id", "size", "words", F.explode(_runs(F.col("words"), F.col("size"))).alias("window")), "windows")
     sizes = sorted(row.size_ for row in windows.select(F.col("size").alias("size_")).distinct().collect())
 
-    keys = ["doc_id", "text_key"]
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    worded = texts.select(*keys, words_of(F.col("text")).alias("words"))
+    worded = texts.select(*KEYS, words_of(F.col("text")).alias("words"))
     # A window of n words holds every run of half its words that begins inside its first half.
-    halves = {n: (n + 1) // 2 for n in sizes}
-    no_probes = F.array().cast("array<bigint>")
-    probes = F.flatten(F.array(no_probes, *(F.coalesce(_runs(F.col("words"), half, n - half + 1), no_probes)
-                                            for n, half in halves.items())))
-    parts = windows.dropDuplicates(["size", "words"]).select(F.explode(_runs(
-        F.col("words"), F.floor((F.col("size") + 1) / 2).cast("int"))).alias("probe")).distinct()
-    scanned = stage(worded.select(*keys, F.size("words").cast("long").alias("n_words"), F.explode_outer(probes).alias("probe"))
-                    .join(_bounded(stage(parts, "probes")).withColumn("hit", F.lit(True)), "probe", "left")
-                    .groupBy(*keys).agg(F.max("n_words").alias("n_words"), F.max("hit").alias("hit")), "scanned")
-
-    suspects = scanned.where("hit").select(*keys)
-    no_spots = F.array().cast("array<struct<start:int,end:int,window:bigint>>")
-    spots = F.flatten(F.array(no_spots, *(F.coalesce(_spots(F.col("words"), n), no_spots) for n in sizes)))
+    probes = stage(windows.dropDuplicates(["size", "words"]).select(F.explode(_runs(
+        F.col("words"), F.floor((F.col("size") + 1) / 2).cast("int"))).alias("probe")).distinct(), "probes")
+    search = _spots_in_place if probes.count() <= BROADCAST_ROWS else _spots_by_shuffle
+    scanned, spots = search(worded, probes, sizes)
+
     known = windows.select("window", "item_id").distinct()
-    hits = stage(worded.join(suspects.withColumnRenamed("doc_id", "id").withColumnRenamed("text_key", "key"),
-                             F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
-                 .select(*keys, F.explode(spots).alias("spot")).select(*keys, "spot.*")
-                 .join(_bounded(known.select("window").distinct()), "window"), "hits")
+    hits = stage(spots.join(_bounded(known.select("window").distinct()), "window"), "hits")
     # Words in overlapping occurrences count once: each adds what lies beyond the ones before.
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
@@ -88,10 +119,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             (done["n"] + F.greatest(F.lit(0), spot["end"] - F.greatest(done["end"], spot["start"] - 1))).alias("n"),
             F.greatest(done["end"], spot["end"]).alias("end")), lambda done: done["n"].cast("long"))
     ids = F.collect_set(F.col("item_id").cast("string"))
-    per_items = (hits.select(*keys, "window").distinct().join(_bounded(known), "window").groupBy(*keys)
+    per_items = (hits.select(*KEYS, "window").distinct().join(_bounded(known), "window").groupBy(*KEYS)
                  .agg(F.size(ids).cast("long").alias("n_items"),
                       F.sha2(F.array_join(F.sort_array(ids), ",").cast("binary"), 256).alias("items_sha256")))
-    found = hits.groupBy(*keys).agg(covered.alias("n_hit"))
+    found = hits.groupBy(*KEYS).agg(covered.alias("n_hit"))
     for part in (found, per_items):
         part = part.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), *part.columns[2:])
         scanned = scanned.join(part, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")),
