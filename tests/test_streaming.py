@@ -448,6 +448,17 @@ def test_a_repeated_batch_lists_its_late_orders_once(spark):
     assert [row.amount for row in read_delivered(spark, writer.output, order_streams.LATE_SCHEMA).collect()] == [100.0]
 
 
+def test_late_orders_need_no_cached_batch(spark, monkeypatch):
+    """Batches without a record, or without a time, leave what closes minutes as it was."""
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("a batch was cached"))
+    writer = order_streams.LateOrderWriter(fresh_dir(spark, "t-late"), fresh_dir(spark, "t-late-ck"))
+    timeless = [{**order("10:00:10", 5), "timestamp": None}]
+    for batch_id, payloads in enumerate(([], timeless, LATE_SCENARIO[1], [], timeless, LATE_SCENARIO[2])):
+        writer(feed(spark, [payloads]), batch_id)
+    late = read_delivered(spark, writer.output, order_streams.LATE_SCHEMA)
+    assert rows_of(late, "amount", "max_seen_time") == [(100.0, dt.datetime(2026, 3, 2, 10, 10, 30))]
+
+
 def test_a_replay_by_day_has_a_slice_for_each(spark, small_dir):
     tables = [read_archived_topic(spark, small_dir, "order_events")]
     days = tables[0].select(F.to_date("timestamp").alias("day")).distinct().count()
