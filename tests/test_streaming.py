@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -318,6 +319,21 @@ def test_large_lookup_is_bucketed_with_same_rows(spark, small_dir):
     assert bucketed.exceptAll(broadcast).count() == 0
 
 
+def test_orders_are_enriched_without_work_for_other_records(spark):
+    """Times are parsed after the choice by type, and a shuffled join doesn't move the type."""
+    sent = {**order("10:00:10", 5), "type": "order", "user_id": "u1"}
+    payloads = [sent, sent, {**sent, "user_id": None}, {**sent, "timestamp": "soon"}, {**sent, "type": "Order"},
+                {**sent, "type": None}]
+    tiers = spark.createDataFrame([("u1", "Ann", "VIP"), (None, "Bob", "VIP")], "user_id string, user_name string, vip_level string")
+    enriched = order_streams.enrich_orders(feed(spark, [payloads]), tiers, join_strategy="merge")
+    time = dt.datetime(2026, 3, 2, 10, 0, 10)
+    assert Counter(map(tuple, enriched.select("user_id", "type", "timestamp", "user_name").collect())) == {
+        ("u1", "order", time, "Ann"): 2, (None, "order", time, None): 1, ("u1", "order", None, "Ann"): 1}
+    below_join = enriched._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1]
+    moved, kept = below_join.split("Filter ")[:2]
+    assert "gettimestamp" in moved and "type#" not in moved and "gettimestamp" not in kept
+
+
 def test_monitor_totals_and_pass_through(spark, small_dir):
     totals = RunningTotals(tick_streams.METRICS_NAME)
     out = tick_streams.stream_error_monitor(spark, small_dir, slices=3, totals=totals)
